@@ -165,3 +165,182 @@ def conflict_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _pipeline(spark, source_dir).campaign_report
+
+
+# --- diagnostics -----------------------------------------------------------
+def _unattributed(p: ReportPipeline) -> DataFrame:
+    from attribly.operators.diagnostics import unattributed_revenue
+
+    return unattributed_revenue(p.revenue_monthly, p.crm_monthly, p.sources["legacy_campaigns"], p.config)
+
+
+def unattributed_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _unattributed(_pipeline(spark, source_dir))
+
+
+def deferred_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.attribution import deferred_pairs
+    from attribly.operators.diagnostics import deferred_revenue_share
+
+    p = _pipeline(spark, source_dir)
+    return deferred_revenue_share(p.attribute_same_month, deferred_pairs(p.crm_monthly, p.revenue_by_type, p.config))
+
+
+def revenue_by_purchase_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import revenue_by_purchase_type
+
+    return revenue_by_purchase_type(_pipeline(spark, source_dir).revenue_by_type)
+
+
+def revenue_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import revenue_reconciliation
+
+    p = _pipeline(spark, source_dir)
+    return revenue_reconciliation(
+        p.stitch_sales, p.attribute_same_month, p.attribute_deferred, p.attribute_recurring, _unattributed(p), p.config
+    )
+
+
+def tracking_code_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import tracking_code_coverage
+
+    src = load_sources(spark, source_dir)
+    return tracking_code_coverage(src["crm_sends"], src["web_tracking"], src["legacy_campaigns"])
+
+
+def fx_rate_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import fx_rate_anomalies
+
+    p = _pipeline(spark, source_dir)
+    s = p.sources
+    return fx_rate_anomalies(s["invoice_lines"], s["exchange_rates"], s["org_countries"], p.config, p.exchange_rate_rows)
+
+
+def segment_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import segment_conflicts
+
+    src = load_sources(spark, source_dir)
+    return segment_conflicts(src["customer_segments"], src["invoice_lines"])
+
+
+def order_code_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import order_code_conflicts
+
+    p = _pipeline(spark, source_dir)
+    return order_code_conflicts(p.order_code_map, p.sources["invoice_lines"])
+
+
+def orphan_web_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import orphan_web_orders
+
+    src = load_sources(spark, source_dir)
+    return orphan_web_orders(src["web_tracking"], src["invoice_lines"], src["invoice_archive"])
+
+
+def duplicate_invoice_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import duplicate_invoice_lines
+
+    return duplicate_invoice_lines(load_sources(spark, source_dir)["invoice_lines"])
+
+
+def late_arrival_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.diagnostics import late_arrival_profile
+
+    src = load_sources(spark, source_dir)
+    return late_arrival_profile(src["web_tracking"], src["crm_sends"])
+
+
+def validate_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts per checked column; failing values are also written to a
+    quarantine table when the session has a shared checkpoint folder."""
+    from attribly.plans.storage import checkpoint_root, table_path
+    from attribly.plans.store import source_tag
+    from attribly.sources.validation import quarantine_rows, validation_counts
+
+    src = load_sources(spark, source_dir)
+    if checkpoint_root(spark):
+        quarantine_rows(src).write.mode("overwrite").parquet(
+            table_path(spark, "tables", f"quarantine-{source_tag(source_dir)}")
+        )
+    return validation_counts(src)
+
+
+# --- report views ----------------------------------------------------------
+def _report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _pipeline(spark, source_dir).campaign_report
+
+
+def top_campaigns_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.report_views import top_campaigns_by_revenue
+
+    return top_campaigns_by_revenue(_report(spark, source_dir))
+
+
+def campaign_funnel_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.report_views import campaign_funnel_rates
+
+    return campaign_funnel_rates(_report(spark, source_dir))
+
+
+def channel_country_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.report_views import channel_country_mix
+
+    return channel_country_mix(_report(spark, source_dir))
+
+
+def untracked_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.report_views import untracked_share
+
+    return untracked_share(_pipeline(spark, source_dir).report_with_origin)
+
+
+def unmapped_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.report_views import unmapped_dimensions
+
+    return unmapped_dimensions(_report(spark, source_dir))
+
+
+def campaign_monthly_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.report_views import campaign_monthly_summary
+
+    return campaign_monthly_summary(_report(spark, source_dir))
+
+
+def report_monthly_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.report_views import report_monthly_rollup
+
+    return report_monthly_rollup(_report(spark, source_dir))
+
+
+def revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.forecast import revenue_forecast
+
+    return revenue_forecast(_report(spark, source_dir))
+
+
+def country_inference_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.country_model import country_inference
+
+    p = _pipeline(spark, source_dir)
+    return country_inference(p.crm_monthly, p.sources["legacy_campaigns"])
+
+
+# --- sketches and graphs ---------------------------------------------------
+def approx_orders_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.approx import approx_orders_monthly
+
+    return approx_orders_monthly(_pipeline(spark, source_dir).rated_sales)
+
+
+def approx_web_orders_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.approx import approx_web_orders_monthly
+
+    return approx_web_orders_monthly(load_sources(spark, source_dir)["web_tracking"])
+
+
+def subscription_chain_roots_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.chains import subscription_chain_roots
+    from attribly.plans.storage import reliable_checkpoint
+
+    src = load_sources(spark, source_dir)
+    return subscription_chain_roots(src["invoice_lines"], src["invoice_archive"], reliable_checkpoint)

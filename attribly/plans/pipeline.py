@@ -21,6 +21,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attribly.config import DEFAULT_CONFIG, ReportConfig
 from attribly.operators import attribution, crm, legacy, reconcile, sales, web
@@ -163,9 +164,16 @@ class ReportPipeline:
         return materialize(self.merge_sources)
 
     @cached_property
-    def campaign_report(self) -> DataFrame:
+    def report_with_origin(self) -> DataFrame:
+        """Report rows plus ``untracked``: true for the appended cookieless
+        conversions."""
         merged = self.merged_materialized
-        resolved = reconcile.resolve_conflicts(merged, reconcile.conflict_keys(merged))
-        return reconcile.append_untracked(
-            reconcile.project_report(resolved), self.sources["untracked_conversions"]
+        resolved = reconcile.project_report(reconcile.resolve_conflicts(merged, reconcile.conflict_keys(merged)))
+        untracked = reconcile.untracked_rows(self.sources["untracked_conversions"])
+        return resolved.withColumn("untracked", F.lit(False)).unionByName(
+            untracked.withColumn("untracked", F.lit(True))
         )
+
+    @cached_property
+    def campaign_report(self) -> DataFrame:
+        return self.report_with_origin.drop("untracked")

@@ -63,3 +63,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def table_path(spark: SparkSession, *parts: str) -> str:
     """A path for a stored table under the shared checkpoint folder."""
     return os.path.join(require_root(spark), *parts)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but an iterative job that must cut its
+    lineage every round refuses to run without a shared checkpoint folder."""
+    ensure_context_checkpoint_dir(df.sparkSession)
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise StorageNotConfigured("iterative jobs need spark.checkpoint.dir")
+    return df.checkpoint(eager=True)
