@@ -3,30 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from attribly.functions._sql import expr, ident, lit
 
 UTM_SOURCE = "utm_source="
 UTM_MEDIUM = "utm_medium="
 UTM_CAMPAIGN = "utm_campaign="
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def normalize_code(col) -> Column:
+def normalize_code(col: str) -> Column:
     """Web analytics spelling to join form: pipes become underscores, then all
     trailing underscores are removed.  Idempotent; case is kept."""
-    return F.rtrim(F.replace(_c(col), F.lit("|"), F.lit("_")), F.lit("_"))
+    return expr(f"trim(TRAILING '_' FROM replace({ident(col)}, '|', '_'))")
 
 
-def legacy_join_code(col) -> Column:
+def legacy_join_code(col: str) -> Column:
     """Legacy tool codes are stored with pipes; joining replaces them by
     underscores but trims nothing."""
-    return F.replace(_c(col), F.lit("|"), F.lit("_"))
+    return expr(f"replace({ident(col)}, '|', '_')")
+
 
+def _utm_parts(u: str) -> dict[str, str]:
+    src_start = f"(instr({u}, {lit(UTM_SOURCE)}) + {len(UTM_SOURCE)})"
+    med_start = f"(instr({u}, {lit(UTM_MEDIUM)}) + {len(UTM_MEDIUM)})"
+    camp_start = f"(instr({u}, {lit(UTM_CAMPAIGN)}) + {len(UTM_CAMPAIGN)})"
+    return {
+        "src_start": src_start,
+        "src_len": f"(instr({u}, {lit('&' + UTM_MEDIUM)}) - {src_start})",
+        "med_start": med_start,
+        "med_len": f"(instr({u}, {lit('&' + UTM_CAMPAIGN)}) - {med_start})",
+        "camp_start": camp_start,
+    }
 
-def utm_code(url, on_malformed: str = "error") -> Column:
+
+def utm_code(url: str, on_malformed: str = "error") -> Column:
     """Tracking code of a CRM landing URL, read by parameter positions.
 
     ``source_medium_campaign`` where the source runs from ``utm_source=`` to
@@ -38,38 +48,18 @@ def utm_code(url, on_malformed: str = "error") -> Column:
     length; by default that fails the job (``on_malformed='error'``), with
     ``on_malformed='null'`` it gives NULL.
     """
-    u = _c(url)
-    p_src = F.instr(u, UTM_SOURCE)
-    p_med = F.instr(u, UTM_MEDIUM)
-    p_camp = F.instr(u, UTM_CAMPAIGN)
-    src_start = p_src + F.lit(len(UTM_SOURCE))
-    src_len = F.instr(u, "&" + UTM_MEDIUM) - src_start
-    med_start = p_med + F.lit(len(UTM_MEDIUM))
-    med_len = F.instr(u, "&" + UTM_CAMPAIGN) - med_start
-    camp_start = p_camp + F.lit(len(UTM_CAMPAIGN))
-    code = F.replace(
-        F.concat(
-            u.substr(src_start, src_len), F.lit("_"),
-            u.substr(med_start, med_len), F.lit("_"),
-            u.substr(camp_start, F.length(u)),
-        ),
-        F.lit("|"),
-        F.lit("_"),
+    u = ident(url)
+    p = _utm_parts(u)
+    code = (
+        f"replace(concat(substr({u}, {p['src_start']}, {p['src_len']}), '_', "
+        f"substr({u}, {p['med_start']}, {p['med_len']}), '_', "
+        f"substr({u}, {p['camp_start']}, length({u}))), '|', '_')"
     )
-    malformed = (src_len < 0) | (med_len < 0)
+    malformed = f"({p['src_len']} < 0 OR {p['med_len']} < 0)"
     if on_malformed == "null":
-        return F.when(malformed, F.lit(None).cast("string")).otherwise(code)
-    if on_malformed != "error":
+        bad = "CAST(NULL AS STRING)"
+    elif on_malformed == "error":
+        bad = f"raise_error(concat('malformed UTM parameters in url: ', {u}))"
+    else:
         raise ValueError("on_malformed must be 'error' or 'null'")
-    return F.when(
-        malformed,
-        F.raise_error(F.concat(F.lit("malformed UTM parameters in url: "), u)),
-    ).otherwise(code)
-
-
-def utm_url_is_malformed(url) -> Column:
-    """True when the medium or campaign parameter is missing or misordered."""
-    u = _c(url)
-    src_len = F.instr(u, "&" + UTM_MEDIUM) - (F.instr(u, UTM_SOURCE) + F.lit(len(UTM_SOURCE)))
-    med_len = F.instr(u, "&" + UTM_CAMPAIGN) - (F.instr(u, UTM_MEDIUM) + F.lit(len(UTM_MEDIUM)))
-    return (F.instr(u, UTM_MEDIUM) == 0) | (F.instr(u, UTM_CAMPAIGN) == 0) | (src_len < 0) | (med_len < 0)
+    return expr(f"CASE WHEN {malformed} THEN {bad} ELSE {code} END")

@@ -3,58 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from attribly.functions._sql import expr, ident
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
 
-
-def month_of_date(col) -> Column:
+def month_of_date(col: str) -> Column:
     """First day of the month of a date."""
-    return F.trunc(_c(col), "month")
+    return expr(f"trunc({ident(col)}, 'month')")
+
+
+def _iso_month(c: str) -> str:
+    return f"CAST(concat(left({c}, 8), '01') AS DATE)"
 
 
-def month_of_iso_text(col) -> Column:
+def month_of_iso_text(col: str) -> Column:
     """First of the month of a text starting ``yyyy-MM-``: its first eight
     characters followed by ``01``, cast strictly to a date."""
-    return F.concat(F.left(_c(col), F.lit(8)), F.lit("01")).cast("date")
+    return expr(_iso_month(ident(col)))
 
 
-def send_month(col) -> Column:
+def send_month(col: str) -> Column:
     """Month of a CRM send date text.
 
     Text with a ``/`` is day/month/year: the month is built from the third and
     second parts, the day ignored; fewer than three parts give NULL.  Any other
     text is read as ISO by :func:`month_of_iso_text`.
     """
-    c = _c(col)
-    parts = F.split(c, "/")
-    slashed = F.when(
-        F.size(parts) >= 3,
-        F.concat(F.get(parts, 2), F.lit("-"), F.get(parts, 1), F.lit("-01")).cast("date"),
+    c = ident(col)
+    parts = f"split({c}, '/')"
+    return expr(
+        f"CASE WHEN contains({c}, '/') THEN "
+        f"CASE WHEN size({parts}) >= 3 THEN "
+        f"CAST(concat(get({parts}, 2), '-', get({parts}, 1), '-01') AS DATE) END "
+        f"ELSE {_iso_month(c)} END"
     )
-    return F.when(c.contains("/"), slashed).otherwise(month_of_iso_text(c))
 
 
-def send_day(col) -> Column:
+def send_day(col: str) -> Column:
     """Calendar day of a CRM send date text (day/month/year or ISO); NULL when a
     slashed text has fewer than three parts."""
-    c = _c(col)
-    parts = F.split(c, "/")
-    slashed = F.when(
-        F.size(parts) >= 3,
-        F.concat(F.get(parts, 2), F.lit("-"), F.get(parts, 1), F.lit("-"), F.get(parts, 0)).cast("date"),
+    c = ident(col)
+    parts = f"split({c}, '/')"
+    return expr(
+        f"CASE WHEN contains({c}, '/') THEN "
+        f"CASE WHEN size({parts}) >= 3 THEN "
+        f"CAST(concat(get({parts}, 2), '-', get({parts}, 1), '-', get({parts}, 0)) AS DATE) END "
+        f"ELSE CAST(left({c}, 10) AS DATE) END"
     )
-    return F.when(c.contains("/"), slashed).otherwise(F.left(c, F.lit(10)).cast("date"))
 
 
-def current_sales_day(col) -> Column:
+def current_sales_day(col: str) -> Column:
     """Accrual date of the current billing extract, written ``yyyy.MM.dd``."""
-    return F.replace(_c(col), F.lit("."), F.lit("-")).cast("date")
+    return expr(f"CAST(replace({ident(col)}, '.', '-') AS DATE)")
 
 
-def archive_sales_day(col) -> Column:
+def archive_sales_day(col: str) -> Column:
     """Date of the archived billing extract: the first ten characters, so a
     time part is ignored."""
-    return F.left(_c(col), F.lit(10)).cast("date")
+    return expr(f"CAST(left({ident(col)}, 10) AS DATE)")

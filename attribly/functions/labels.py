@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 TAG_PATTERN = r"\[[^\n]*?\][\t\n\f\r ]*"
 
 
-def clean_label(col) -> Column:
+def clean_label(col: str) -> Column:
     """Remove every ``[tag]`` and the whitespace after it; nothing else changes."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, TAG_PATTERN, "")
+    return F.regexp_replace(F.col(col), TAG_PATTERN, "")

@@ -6,23 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from attribly.config import MEASURE_DDL
+from attribly.functions._sql import expr, ident
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def as_measure(col) -> Column:
+def as_measure(col: str) -> Column:
     """Read a measure as ``decimal(38,9)``; bad text fails the job (ANSI cast)."""
-    return _c(col).cast(MEASURE_DDL)
+    return expr(f"CAST({ident(col)} AS {MEASURE_DDL})")
 
 
-def round_to_long(col) -> Column:
+def round_to_long(col: str) -> Column:
     """Round a decimal half away from zero and convert it to a 64-bit integer."""
-    return F.round(_c(col), 0).cast("bigint")
+    return expr(f"CAST(round({ident(col)}, 0) AS BIGINT)")
 
 
-def convert_to_euro(local_sum, avg_rate) -> Column:
+def convert_to_euro(local_sum: Column, avg_rate: Column) -> Column:
     """``local_sum / avg_rate`` to 9 decimals, or ``local_sum`` when the group has
     no rate.
 
@@ -30,6 +27,6 @@ def convert_to_euro(local_sum, avg_rate) -> Column:
     18 digits, each with 9 decimals) so that Spark's decimal division keeps 10
     fractional digits before the final rounding to ``decimal(38,9)``.
     """
-    num = _c(local_sum).cast("decimal(28,9)")
-    den = _c(avg_rate).cast("decimal(18,9)")
-    return F.coalesce((num / den).cast(MEASURE_DDL), _c(local_sum).cast(MEASURE_DDL))
+    num = local_sum.cast("decimal(28,9)")
+    den = avg_rate.cast("decimal(18,9)")
+    return F.coalesce((num / den).cast(MEASURE_DDL), local_sum.cast(MEASURE_DDL))

@@ -3,58 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from attribly import config as cfg
+from attribly.functions._sql import expr, ident, lit
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def _in(values) -> str:
+    return "(" + ", ".join(lit(v) for v in values) + ")"
 
 
-def country_from_affixes(campaign, label) -> Column:
+def country_from_affixes(campaign: str, label: str) -> Column:
     """Country of a current-CRM campaign from the start of its name, else from
     the end of its label.  Case-sensitive; NULL parts match nothing."""
-    camp, lab = _c(campaign), _c(label)
-    expr = None
-    for piece, spaced in ((F.left(camp, F.lit(2)), F.left(camp, F.lit(3))),
-                          (F.right(lab, F.lit(2)), F.right(lab, F.lit(3)))):
-        steps = [(piece == raw, F.lit(mapped)) for raw, mapped in cfg.AFFIX_REMAP]
-        steps.append((spaced == cfg.AFFIX_SPACED_US, F.lit("US")))
-        steps.append((piece.isin(*cfg.AFFIX_COUNTRIES), piece))
-        for cond, value in steps:
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(F.lit(cfg.AFFIX_DEFAULT))
-
-
-def country_from_name(country, campaign) -> Column:
+    whens = []
+    for side, col in (("left", ident(campaign)), ("right", ident(label))):
+        two, three = f"{side}({col}, 2)", f"{side}({col}, 3)"
+        whens += [f"WHEN {two} = {lit(raw)} THEN {lit(mapped)}" for raw, mapped in cfg.AFFIX_REMAP]
+        whens.append(f"WHEN {three} = {lit(cfg.AFFIX_SPACED_US)} THEN 'US'")
+        whens.append(f"WHEN {two} IN {_in(cfg.AFFIX_COUNTRIES)} THEN {two}")
+    return expr("CASE " + " ".join(whens) + f" ELSE {lit(cfg.AFFIX_DEFAULT)} END")
+
+
+def country_from_name(country: str, campaign: str) -> Column:
     """Country of a legacy row from its country name, then a campaign prefix."""
-    ctry, camp = _c(country), _c(campaign)
-    expr = None
-    for name, code in cfg.LEGACY_COUNTRY_NAMES:
-        expr = F.when(ctry == name, F.lit(code)) if expr is None else expr.when(ctry == name, F.lit(code))
+    c = ident(country)
+    whens = [f"WHEN {c} = {lit(name)} THEN {lit(code)}" for name, code in cfg.LEGACY_COUNTRY_NAMES]
     prefix, code = cfg.LEGACY_CAMPAIGN_PREFIX_COUNTRY
-    expr = expr.when(F.left(camp, F.lit(len(prefix))) == prefix, F.lit(code))
-    return expr.otherwise(F.lit(cfg.LEGACY_COUNTRY_DEFAULT))
+    whens.append(f"WHEN left({ident(campaign)}, {len(prefix)}) = {lit(prefix)} THEN {lit(code)}")
+    return expr("CASE " + " ".join(whens) + f" ELSE {lit(cfg.LEGACY_COUNTRY_DEFAULT)} END")
 
 
-def channel_type_current(channel) -> Column:
+def channel_type_current(channel: str) -> Column:
     """CRM channel to report type: 'Email' becomes 'EMAIL', the rest unchanged."""
-    ch = _c(channel)
-    return F.when(ch == cfg.CHANNEL_EMAIL_RAW, F.lit(cfg.TYPE_EMAIL)).otherwise(ch)
+    ch = ident(channel)
+    return expr(f"CASE WHEN {ch} = {lit(cfg.CHANNEL_EMAIL_RAW)} THEN {lit(cfg.TYPE_EMAIL)} ELSE {ch} END")
 
 
-def channel_type_legacy(flag) -> Column:
+def channel_type_legacy(flag: str) -> Column:
     """Legacy campaign flag to report type: 'MOBILE' is SMS, anything else
     (NULL included) e-mail."""
-    return F.when(_c(flag) == cfg.LEGACY_MOBILE_FLAG, F.lit(cfg.TYPE_SMS)).otherwise(F.lit(cfg.TYPE_EMAIL))
+    return expr(
+        f"CASE WHEN {ident(flag)} = {lit(cfg.LEGACY_MOBILE_FLAG)} THEN {lit(cfg.TYPE_SMS)} "
+        f"ELSE {lit(cfg.TYPE_EMAIL)} END"
+    )
 
 
-def transaction_type(order_no, reference) -> Column:
+def transaction_type(order_no: str, reference: str) -> Column:
     """First purchase, stand-alone purchase or subsequent subscription purchase."""
-    o, r = _c(order_no), _c(reference)
-    return (
-        F.when(r == o, F.lit(cfg.TX_FIRST))
-        .when(F.length(r) < 2, F.lit(cfg.TX_STANDALONE))
-        .otherwise(F.lit(cfg.TX_SUBSEQUENT))
+    o, r = ident(order_no), ident(reference)
+    return expr(
+        f"CASE WHEN {r} = {o} THEN {lit(cfg.TX_FIRST)} "
+        f"WHEN length({r}) < 2 THEN {lit(cfg.TX_STANDALONE)} "
+        f"ELSE {lit(cfg.TX_SUBSEQUENT)} END"
     )

@@ -46,15 +46,15 @@ class ReportPipeline:
     # --- size bounds of the fixed lookup tables (counted from Parquet footers)
     @cached_property
     def exchange_rate_rows(self) -> int:
-        return self.sources["exchange_rates"].count()
+        return self.sources.rows("exchange_rates")
 
     @cached_property
     def segment_rows(self) -> int:
-        return self.sources["customer_segments"].count()
+        return self.sources.rows("customer_segments")
 
     @cached_property
     def country_rows(self) -> int:
-        return self.sources["org_countries"].count()
+        return self.sources.rows("org_countries")
 
     @property
     def fx_row_bound(self) -> int:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attribly.fsutil import HadoopFs
 from attribly.sources.schemas import SCHEMAS, TABLES
 
 
@@ -16,6 +17,12 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+# Stored tables whose schema already passed the check, by (path, mtime, size).
+_CHECKED: set[tuple] = set()
+# Row counts of small fixed tables, by (path, mtime, size).
+_COUNTS: dict[tuple, int] = {}
+
+
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read one table from Parquet and project it onto its declared schema.
 
@@ -23,7 +30,26 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     (no data is scanned): a missing column or a different type raises
     :class:`SchemaMismatch`.  Extra stored columns are pruned, so the scan reads
     only what the report declares (and Catalyst prunes further per query).
+    A table whose files have not changed since it passed is not checked again.
     """
+    declared = SCHEMAS[name]
+    stamp = HadoopFs(spark).stamp(path)
+    if (name,) + stamp not in _CHECKED:
+        _check_schema(spark, name, path)
+        _CHECKED.add((name,) + stamp)
+    return spark.read.schema(declared).parquet(path)
+
+
+def table_rows(spark: SparkSession, name: str, path: str) -> int:
+    """Row count of a small fixed table (answered from Parquet footers),
+    remembered while its files are unchanged."""
+    stamp = HadoopFs(spark).stamp(path)
+    if stamp not in _COUNTS:
+        _COUNTS[stamp] = read_table(spark, name, path).count()
+    return _COUNTS[stamp]
+
+
+def _check_schema(spark: SparkSession, name: str, path: str) -> None:
     declared = SCHEMAS[name]
     stored = spark.read.parquet(path)
     stored_types = {f.name: f.dataType for f in stored.schema.fields}
@@ -38,7 +64,6 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
             )
     if problems:
         raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(path)
 
 
 @dataclass
@@ -62,6 +87,10 @@ class Sources:
                 raise KeyError(name)
         return self._cache[name]
 
+    def rows(self, name: str) -> int:
+        """Row count of a fixed lookup table (see :func:`table_rows`)."""
+        return table_rows(self.spark, name, self.paths[name])
+
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         """A copy whose ``name`` table is the given DataFrame (for derived inputs)."""
         out = Sources(self.spark, dict(self.paths))
