@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from attribly.sources.schemas import ddl_schema
+
 from attribly.config import DEFAULT_CONFIG, ReportConfig
 from attribly.operators.crm import newest_uploads, with_send_code
 from attribly.plans.pipeline import ReportPipeline
@@ -18,7 +20,7 @@ from attribly.plans.storage import materialize, table_path
 from attribly.plans.store import SnapshotTable, _Fs, source_tag
 from attribly.streaming.crm import CODED_SEND_SCHEMA
 
-REPORT_SCHEMA = StructType.fromDDL(
+REPORT_SCHEMA = ddl_schema(
     "ecommerce string, date date, campaign string, brand string, delivery_label string, tracking_code string, "
     "country string, type string, delivered decimal(38,9), opened decimal(38,9), unique_opened decimal(38,9), "
     "clicked decimal(38,9), unique_click decimal(38,9), revenue decimal(38,9), revenue_local decimal(38,9), "

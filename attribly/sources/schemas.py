@@ -7,7 +7,43 @@ dates fail the job instead of silently turning into NULL.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "date": DateType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def ddl_schema(ddl: str) -> StructType:
+    """A flat schema from ``name type, ...`` text (no session needed)."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, type_text = part.strip().split(None, 1)
+        type_text = type_text.strip().lower()
+        m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", type_text)
+        dtype = DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[type_text]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
 
 SCHEMA_DDL = {
     "invoice_lines": (
@@ -46,4 +82,4 @@ SCHEMA_DDL = {
 
 TABLES = tuple(SCHEMA_DDL)
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in SCHEMA_DDL.items()}
+SCHEMAS: dict[str, StructType] = {name: ddl_schema(ddl) for name, ddl in SCHEMA_DDL.items()}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from attribly.sources.schemas import ddl_schema
 
 from attribly.operators.crm import crm_monthly, newest_uploads, with_send_code
 from attribly.plans.store import ChangelogTable
 from attribly.streaming.common import read_stream, run_available, stream_location, table_input
 
-CODED_SEND_SCHEMA = StructType.fromDDL(
+CODED_SEND_SCHEMA = ddl_schema(
     "nome_campagna string, brand string, execution_type string, label_padre string, data_invio string, "
     "data_upload timestamp_ntz, code string, channel string, sent string, delivered string, totalopen string, "
     "uniqueopen string, totalclick string, uniqueclick string"

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from attribly.sources.schemas import ddl_schema
+
 from attribly.config import DEFAULT_CONFIG, ReportConfig
 from attribly.functions import as_measure, current_sales_day, normalize_code
 from attribly.operators import sales
@@ -15,7 +17,7 @@ from attribly.sources.schemas import SCHEMAS
 from attribly.streaming.common import read_stream, run_available, stream_location, table_input
 from attribly.streaming.web import latest_per_key
 
-INVOICE_TOTALS_SCHEMA = StructType.fromDDL(
+INVOICE_TOTALS_SCHEMA = ddl_schema(
     "org_cod string, customer_purchase_order_number string, invoice_doc_no string, your_reference string, "
     "date date, netto double"
 )
