@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attribly.config import DEFAULT_CONFIG, ReportConfig
+from attribly.config import DEFAULT_CONFIG, MEASURE_DDL, ReportConfig
 from attribly.functions import (
     archive_sales_day,
     as_measure,
@@ -138,29 +138,48 @@ def attach_rates(matched: DataFrame, rates: DataFrame, row_limit: int | None = N
     return matched.join(r, "org_cod", "left")
 
 
-def _revenue_aggregates():
-    local = F.sum(F.col("netto").cast("decimal(38,9)"))
+def invoice_revenue(rated: DataFrame) -> DataFrame:
+    """Per month, code, transaction type and invoice: the local amount, the
+    sum and number of the rates joined to it.
+
+    The shared base of :func:`revenue_monthly` and :func:`revenue_by_type`.
+    Sums and counts add up exactly, so both are derived from it without
+    revisiting the invoice rows; the distinct invoice count stays exact
+    because the invoice is part of the key.
+    """
+    return rated.groupBy(
+        month_of_date("date").alias("month"),
+        "code",
+        transaction_type("customer_purchase_order_number", "your_reference").alias("transaction_type"),
+        "invoice_doc_no",
+    ).agg(
+        F.sum(F.col("netto").cast(MEASURE_DDL)).alias("local"),
+        F.sum("rate").alias("rate_sum"),
+        F.count("rate").alias("rate_rows"),
+    )
+
+
+def _revenue_from_invoices():
+    local = F.sum("local")
+    avg_rate = F.when(F.sum("rate_rows") > 0, F.sum("rate_sum") / F.sum("rate_rows"))
     return [
-        convert_to_euro(local, F.avg("rate")).alias("revenue"),
-        local.alias("revenue_local"),
+        convert_to_euro(local, avg_rate).alias("revenue"),
+        local.cast(MEASURE_DDL).alias("revenue_local"),
         F.count_distinct("invoice_doc_no").alias("orders"),
     ]
 
 
-def revenue_monthly(rated: DataFrame) -> DataFrame:
-    """Revenue per month and code: local sum, euro conversion by the group's
-    average rate, and distinct invoices."""
-    return rated.groupBy(month_of_date("date").alias("month"), "code").agg(*_revenue_aggregates())
+def revenue_monthly(invoices: DataFrame) -> DataFrame:
+    """Revenue per month and code from :func:`invoice_revenue`: local sum,
+    euro conversion by the group's average rate, and distinct invoices."""
+    return invoices.groupBy("month", "code").agg(*_revenue_from_invoices())
 
 
-def revenue_by_type(rated: DataFrame) -> DataFrame:
-    """Revenue per month, code and transaction type (not a roll-up source for
-    :func:`revenue_monthly`: averages and distinct counts do not add)."""
-    return rated.groupBy(
-        month_of_date("date").alias("month"),
-        "code",
-        transaction_type("customer_purchase_order_number", "your_reference").alias("transaction_type"),
-    ).agg(*_revenue_aggregates())
+def revenue_by_type(invoices: DataFrame) -> DataFrame:
+    """Revenue per month, code and transaction type from
+    :func:`invoice_revenue` (not a roll-up source for :func:`revenue_monthly`:
+    averages and distinct counts do not add)."""
+    return invoices.groupBy("month", "code", "transaction_type").agg(*_revenue_from_invoices())
 
 
 def classify_transactions(invoice_lines: DataFrame, invoice_archive: DataFrame) -> DataFrame:

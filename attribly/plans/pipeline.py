@@ -69,7 +69,9 @@ class ReportPipeline:
 
     @cached_property
     def crm_monthly(self) -> DataFrame:
-        return crm.crm_monthly(self.latest_upload)
+        """Written once: the three attribution branches and the label set all
+        read it, each with its own filters."""
+        return materialize(crm.crm_monthly(self.latest_upload), "crm_monthly")
 
     @cached_property
     def known_labels(self) -> DataFrame:
@@ -115,13 +117,19 @@ class ReportPipeline:
             self.match_orders, self.fx_rates, self.config.broadcast_row_limit, self.fx_row_bound
         )
 
+    @cached_property
+    def invoice_revenue(self) -> DataFrame:
+        """Written once: both revenue aggregates, and through them three
+        branches, read it, so the invoice extracts are scanned once."""
+        return materialize(sales.invoice_revenue(self.rated_sales), "invoice_revenue")
+
     @cached_property
     def revenue_monthly(self) -> DataFrame:
-        return sales.revenue_monthly(self.rated_sales)
+        return sales.revenue_monthly(self.invoice_revenue)
 
     @cached_property
     def revenue_by_type(self) -> DataFrame:
-        return sales.revenue_by_type(self.rated_sales)
+        return sales.revenue_by_type(self.invoice_revenue)
 
     # --- branches
     @cached_property
@@ -161,7 +169,7 @@ class ReportPipeline:
     def merged_materialized(self) -> DataFrame:
         """The merged rows written once, since the conflict keys and the
         resolution pass both read them."""
-        return materialize(self.merge_sources)
+        return materialize(self.merge_sources, "merged_rows")
 
     @cached_property
     def report_with_origin(self) -> DataFrame:

@@ -11,6 +11,7 @@ stored-table jobs refuse to run.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,19 +46,24 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
             sc.setCheckpointDir(root)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a reliable checkpoint and continue from the files.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    continue from the written files.
 
-    Used where one intermediate is read several times (the merged report rows
-    feed the conflict keys and the resolution pass), so the upstream plan runs
-    once.  Without a configured checkpoint folder the DataFrame is returned
-    unchanged and Spark's exchange reuse is relied on instead.
+    Used where one intermediate is read by several branches: each branch
+    pushes different filters into its copy of the plan, so Spark cannot reuse
+    the shuffles and would scan the raw tables once per branch.  Writing the
+    shared part once also cuts the lineage, so a lost executor costs a re-read
+    of written files, not a recomputation from the raw tables.  (Unlike an
+    eager ``checkpoint()``, which runs the plan twice unless cached, this runs
+    it once.)  Without a configured folder the DataFrame is returned unchanged.
     """
-    spark = df.sparkSession
-    ensure_context_checkpoint_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    root = checkpoint_root(df.sparkSession)
+    if not root:
         return df
-    return df.checkpoint(eager=True)
+    path = os.path.join(root, "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:

@@ -102,7 +102,7 @@ def revenue_monthly_stream(
     src = load_sources(spark, source_dir)
     rates = sales.fx_rates(src["invoice_lines"], src["exchange_rates"], src["org_countries"], config)
     rated = sales.attach_rates(sales.match_orders(totals, codes), rates)
-    return sales.revenue_monthly(rated).where(F.col("month") >= F.lit(config.cutover))
+    return sales.revenue_monthly(sales.invoice_revenue(rated)).where(F.col("month") >= F.lit(config.cutover))
 
 
 def invoice_totals_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
