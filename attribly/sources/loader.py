@@ -87,8 +87,19 @@ class Sources:
                 raise KeyError(name)
         return self._cache[name]
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Sources":
+        """Tables given as DataFrames (for example rows a caller built),
+        projected onto the declared schemas."""
+        out = cls(spark, {})
+        for name, df in frames.items():
+            out._cache[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+        return out
+
     def rows(self, name: str) -> int:
         """Row count of a fixed lookup table (see :func:`table_rows`)."""
+        if name not in self.paths:
+            return self[name].count()
         return table_rows(self.spark, name, self.paths[name])
 
     def with_table(self, name: str, df: DataFrame) -> "Sources":
