@@ -28,9 +28,17 @@ from attribly.sources import load_sources, source_row_counts
 
 
 def _pipeline(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> ReportPipeline:
+    """A pipeline for a query that reads several branches: intermediates
+    shared by the branches are written once."""
     return ReportPipeline.from_dir(spark, source_dir, config)
 
 
+def _single(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> ReportPipeline:
+    """A pipeline for a query that reads one intermediate: nothing is written
+    on its behalf, the whole plan is optimised as one."""
+    return ReportPipeline.from_dir(spark, source_dir, config, share_intermediates=False)
+
+
 # --- sources ---------------------------------------------------------------
 def load_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_row_counts(load_sources(spark, source_dir))
@@ -43,7 +51,7 @@ def extract_utm_code_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_upload_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).latest_upload
+    return _single(spark, source_dir).latest_upload
 
 
 def clean_delivery_label_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,11 +65,11 @@ def parse_send_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def crm_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).crm_monthly
+    return _single(spark, source_dir).crm_monthly
 
 
 def known_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).known_labels
+    return _single(spark, source_dir).known_labels
 
 
 def normalize_channel_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,7 +82,7 @@ def normalize_channel_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def country_from_affixes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    pairs = _pipeline(spark, source_dir).crm_monthly.select("campaign", "delivery_label").distinct()
+    pairs = _single(spark, source_dir).crm_monthly.select("campaign", "delivery_label").distinct()
     return pairs.withColumn("country", country_from_affixes("campaign", "delivery_label"))
 
 
@@ -91,11 +99,11 @@ def normalize_tracking_code_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def web_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).web_monthly
+    return _single(spark, source_dir).web_monthly
 
 
 def order_code_map_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).order_code_map
+    return _single(spark, source_dir).order_code_map
 
 
 # --- billing ---------------------------------------------------------------
@@ -110,40 +118,40 @@ def classify_transaction_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stitch_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).stitch_sales
+    return _single(spark, source_dir).stitch_sales
 
 
 def match_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).match_orders
+    return _single(spark, source_dir).match_orders
 
 
 def fx_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).fx_rates
+    return _single(spark, source_dir).fx_rates
 
 
 def revenue_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).revenue_monthly
+    return _single(spark, source_dir).revenue_monthly
 
 
 def revenue_by_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).revenue_by_type
+    return _single(spark, source_dir).revenue_by_type
 
 
 # --- branches and report ---------------------------------------------------
 def attribute_same_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).attribute_same_month
+    return _single(spark, source_dir).attribute_same_month
 
 
 def attribute_deferred_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).attribute_deferred
+    return _single(spark, source_dir).attribute_deferred
 
 
 def attribute_recurring_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).attribute_recurring
+    return _single(spark, source_dir).attribute_recurring
 
 
 def exclude_migrated_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).exclude_migrated
+    return _single(spark, source_dir).exclude_migrated
 
 
 def country_from_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,7 +160,7 @@ def country_from_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def legacy_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).legacy_monthly
+    return _single(spark, source_dir).legacy_monthly
 
 
 def merge_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +197,7 @@ def deferred_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFram
 def revenue_by_purchase_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from attribly.operators.diagnostics import revenue_by_purchase_type
 
-    return revenue_by_purchase_type(_pipeline(spark, source_dir).revenue_by_type)
+    return revenue_by_purchase_type(_single(spark, source_dir).revenue_by_type)
 
 
 def revenue_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,7 +219,7 @@ def tracking_code_coverage_job(spark: SparkSession, source_dir: str) -> DataFram
 def fx_rate_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from attribly.operators.diagnostics import fx_rate_anomalies
 
-    p = _pipeline(spark, source_dir)
+    p = _single(spark, source_dir)
     s = p.sources
     return fx_rate_anomalies(s["invoice_lines"], s["exchange_rates"], s["org_countries"], p.config, p.exchange_rate_rows)
 
@@ -226,7 +234,7 @@ def segment_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_code_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from attribly.operators.diagnostics import order_code_conflicts
 
-    p = _pipeline(spark, source_dir)
+    p = _single(spark, source_dir)
     return order_code_conflicts(p.order_code_map, p.sources["invoice_lines"])
 
 
@@ -321,7 +329,7 @@ def revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def country_inference_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from attribly.operators.country_model import country_inference
 
-    p = _pipeline(spark, source_dir)
+    p = _single(spark, source_dir)
     return country_inference(p.crm_monthly, p.sources["legacy_campaigns"])
 
 
@@ -329,7 +337,7 @@ def country_inference_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_orders_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from attribly.operators.approx import approx_orders_monthly
 
-    return approx_orders_monthly(_pipeline(spark, source_dir).rated_sales)
+    return approx_orders_monthly(_single(spark, source_dir).rated_sales)
 
 
 def approx_web_orders_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,14 +30,38 @@ from attribly.sources import Sources, load_sources
 
 
 class ReportPipeline:
-    def __init__(self, sources: Sources, config: ReportConfig = DEFAULT_CONFIG, on_malformed_url: str = "error"):
+    """The report's intermediates over one set of inputs.
+
+    ``share_intermediates`` writes the intermediates that several branches
+    read (the monthly CRM funnel, the invoice-level revenue and the merged
+    rows) once under the shared checkpoint folder; turn it off when only one
+    intermediate is wanted, so nothing is written on its behalf.
+    """
+
+    def __init__(
+        self,
+        sources: Sources,
+        config: ReportConfig = DEFAULT_CONFIG,
+        on_malformed_url: str = "error",
+        share_intermediates: bool = True,
+    ):
         self.sources = sources
         self.config = config
         self.on_malformed_url = on_malformed_url
+        self.share_intermediates = share_intermediates
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> "ReportPipeline":
-        return cls(load_sources(spark, source_dir), config)
+    def from_dir(
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        config: ReportConfig = DEFAULT_CONFIG,
+        share_intermediates: bool = True,
+    ) -> "ReportPipeline":
+        return cls(load_sources(spark, source_dir), config, share_intermediates=share_intermediates)
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.share_intermediates else df
 
     @property
     def spark(self) -> SparkSession:
@@ -71,7 +95,7 @@ class ReportPipeline:
     def crm_monthly(self) -> DataFrame:
         """Written once: the three attribution branches and the label set all
         read it, each with its own filters."""
-        return materialize(crm.crm_monthly(self.latest_upload), "crm_monthly")
+        return self._shared(crm.crm_monthly(self.latest_upload), "crm_monthly")
 
     @cached_property
     def known_labels(self) -> DataFrame:
@@ -121,7 +145,7 @@ class ReportPipeline:
     def invoice_revenue(self) -> DataFrame:
         """Written once: both revenue aggregates, and through them three
         branches, read it, so the invoice extracts are scanned once."""
-        return materialize(sales.invoice_revenue(self.rated_sales), "invoice_revenue")
+        return self._shared(sales.invoice_revenue(self.rated_sales), "invoice_revenue")
 
     @cached_property
     def revenue_monthly(self) -> DataFrame:
@@ -169,7 +193,7 @@ class ReportPipeline:
     def merged_materialized(self) -> DataFrame:
         """The merged rows written once, since the conflict keys and the
         resolution pass both read them."""
-        return materialize(self.merge_sources, "merged_rows")
+        return self._shared(self.merge_sources, "merged_rows")
 
     @cached_property
     def report_with_origin(self) -> DataFrame:
