@@ -95,7 +95,13 @@ def match_orders(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
     by_ref = codes.select(F.col("order_id_string").alias("_oid2"), F.col("codes").alias("_codes2"))
     order_no, ref = F.col("customer_purchase_order_number"), F.col("your_reference")
     j = invoices.join(by_order, order_no == F.col("_oid1"), "left")
-    j = j.join(by_ref, (ref == F.col("_oid2")) & ~ref.eqNullSafe(order_no), "left")
+    # Rows whose reference cannot match (NULL, or equal to the order number)
+    # get a per-invoice stand-in key that the join condition rejects, so they
+    # spread over all partitions instead of piling up on the NULL key's one.
+    probes = ref.isNotNull() & ~ref.eqNullSafe(order_no)
+    probe_key = F.when(probes, ref).otherwise(F.concat_ws("\u0001", F.lit(""), "invoice_doc_no", "date"))
+    j = j.withColumn("_probes", probes).withColumn("_ref_key", probe_key)
+    j = j.join(by_ref, (F.col("_ref_key") == F.col("_oid2")) & F.col("_probes"), "left")
     empty = F.array().cast("array<struct<code:string>>")
     matched = F.concat(F.coalesce("_codes1", empty), F.coalesce("_codes2", empty))
     cols = list(invoices.columns)
