@@ -66,6 +66,19 @@ def conflict_keys(merged: DataFrame) -> DataFrame:
     )
 
 
+def split_by_conflict(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose month-campaign key is ``IN`` the conflict keys, and rows whose
+    key is ``NOT IN`` them (SQL logic: with a NULL key in the set, or a NULL
+    row key and a non-empty set, a row lands in neither)."""
+    from attribly.operators.sets import where_not_in
+
+    tagged = rows.withColumn("_key", month_campaign_key())
+    members = keys.select(F.col("key").alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    inside = tagged.join(members, "_key", "left_semi").drop("_key")
+    outside = where_not_in(tagged, F.col("_key"), keys, "key").drop("_key")
+    return inside, outside
+
+
 def resolve_conflicts(merged: DataFrame, keys: DataFrame) -> DataFrame:
     """Funnel counted once for conflicting month-campaign keys.
 

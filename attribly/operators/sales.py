@@ -14,6 +14,7 @@ from attribly.functions import (
     month_of_date,
     transaction_type,
 )
+from attribly.operators.columns import filter_sales
 from attribly.operators.sets import bounded_broadcast
 
 INVOICE_KEYS = ("org_cod", "customer_purchase_order_number", "invoice_doc_no", "your_reference", "date")
@@ -25,6 +26,25 @@ def segment_copies(customer_segments: DataFrame) -> DataFrame:
     return customer_segments.distinct().groupBy("customer_analysis").agg(F.count(F.lit(1)).alias("copies"))
 
 
+def attach_customer_segments(invoice_lines: DataFrame, customer_segments: DataFrame, row_bound: int | None = None,
+                             row_limit: int = DEFAULT_CONFIG.broadcast_row_limit) -> DataFrame:
+    """Invoice lines with ``copies``: how many distinct segment rows share the
+    line's segment code (NULL when none).  Equivalent to a left join to the
+    distinct segment rows as far as sums are concerned, without repeating lines."""
+    copies = segment_copies(customer_segments)
+    if row_bound is not None:
+        copies = bounded_broadcast(copies, row_bound, row_limit)
+    return invoice_lines.join(copies, "customer_analysis", "left")
+
+
+def invoice_totals(rows: DataFrame, invoice_col: str, amount: str) -> DataFrame:
+    """Sum the amount as a double per org, order number, invoice, reference
+    and day (``date``), NULL equal to NULL."""
+    return rows.groupBy(
+        "org_cod", "customer_purchase_order_number", F.col(invoice_col).alias("invoice_doc_no"), "your_reference", "date"
+    ).agg(F.sum(amount).alias("netto"))
+
+
 def current_invoice_totals(
     invoice_lines: DataFrame,
     customer_segments: DataFrame,
@@ -38,28 +58,16 @@ def current_invoice_totals(
     there is none): joining the per-code copy count and weighting the amount
     gives the same sums as joining the segment rows, without multiplying rows.
     """
-    day = current_sales_day("accrual_dt")
-    lines = invoice_lines.where((as_measure("qta") > 0) & (day >= F.lit(config.cutover)))
-    copies = segment_copies(customer_segments)
-    if segments_row_bound is not None:
-        copies = bounded_broadcast(copies, segments_row_bound, config.broadcast_row_limit)
-    weighted = lines.join(copies, "customer_analysis", "left")
-    return weighted.groupBy(
-        "org_cod", "customer_purchase_order_number", "invoice_doc_no", "your_reference", day.alias("date")
-    ).agg(F.sum(F.col("netto").cast("double") * F.coalesce(F.col("copies"), F.lit(1))).alias("netto"))
+    lines = filter_sales(invoice_lines, "current", config).withColumn("date", current_sales_day("accrual_dt"))
+    weighted = attach_customer_segments(lines, customer_segments, segments_row_bound, config.broadcast_row_limit)
+    amount = (F.col("netto").cast("double") * F.coalesce(F.col("copies"), F.lit(1))).alias("_amount")
+    return invoice_totals(weighted.select("*", amount), "invoice_doc_no", "_amount")
 
 
 def archive_invoice_totals(invoice_archive: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Invoice totals of the archive before the cutover, returns excluded."""
-    day = archive_sales_day("data")
-    rows = invoice_archive.where((as_measure("qta_c") > 0) & (day < F.lit(config.cutover)))
-    return rows.groupBy(
-        "org_cod",
-        "customer_purchase_order_number",
-        F.col("invoice_doc_no_c").alias("invoice_doc_no"),
-        "your_reference",
-        day.alias("date"),
-    ).agg(F.sum(F.col("netto_euro_c").cast("double")).alias("netto"))
+    rows = filter_sales(invoice_archive, "archive", config).withColumn("date", archive_sales_day("data"))
+    return invoice_totals(rows.withColumn("_amount", F.col("netto_euro_c").cast("double")), "invoice_doc_no_c", "_amount")
 
 
 def stitch_sales(
@@ -134,6 +142,15 @@ def fx_rates(
     )
 
 
+def convert_revenue(df: DataFrame, keys, amount: str, rate: str) -> DataFrame:
+    """Per group: ``revenue_local`` (decimal sum of the amount) and ``revenue``
+    (that sum over the group's average rate, or the sum when no row has a rate)."""
+    local = F.sum(F.col(amount).cast(MEASURE_DDL))
+    return df.groupBy(*keys).agg(
+        convert_to_euro(local, F.avg(rate)).alias("revenue"), local.alias("revenue_local")
+    )
+
+
 def attach_rates(matched: DataFrame, rates: DataFrame, row_limit: int | None = None, row_bound: int | None = None):
     """Every rate row of the invoice's org (none: NULL rate; several repeat the
     row).  ``rates`` is derived from the fixed exchange-rate table, so its row
@@ -205,3 +222,7 @@ def parse_sales_dates(invoice_lines: DataFrame, invoice_archive: DataFrame) -> D
     cur = invoice_lines.select(F.lit("current").alias("source"), F.col("accrual_dt").alias("raw")).distinct()
     arc = invoice_archive.select(F.lit("archive").alias("source"), F.col("data").alias("raw")).distinct()
     return cur.withColumn("day", current_sales_day("raw")).unionByName(arc.withColumn("day", archive_sales_day("raw")))
+
+
+# The rate join of the report, under the name used for it elsewhere.
+attach_fx = attach_rates

@@ -12,17 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribly.config import DEFAULT_CONFIG, ReportConfig
-from attribly.functions import (
-    channel_type_current,
-    channel_type_legacy,
-    clean_label,
-    country_from_affixes,
-    country_from_name,
-    normalize_code,
-    send_month,
-    utm_code,
-)
-from attribly.operators import sales
+from attribly.operators import columns, sales
 from attribly.plans.pipeline import ReportPipeline
 from attribly.sources import load_sources, source_row_counts
 
@@ -47,7 +37,7 @@ def load_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- CRM -------------------------------------------------------------------
 def extract_utm_code_job(spark: SparkSession, source_dir: str) -> DataFrame:
     urls = load_sources(spark, source_dir)["crm_sends"].select("url").distinct()
-    return urls.select("url", utm_code("url").alias("code"))
+    return columns.extract_utm_code(urls, "url", out="code")
 
 
 def latest_upload_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,12 +46,12 @@ def latest_upload_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_delivery_label_job(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = load_sources(spark, source_dir)["crm_sends"].select("label_padre").distinct()
-    return labels.select("label_padre", clean_label("label_padre").alias("delivery_label"))
+    return columns.clean_delivery_label(labels, "label_padre", out="delivery_label")
 
 
 def parse_send_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     texts = load_sources(spark, source_dir)["crm_sends"].select("data_invio").distinct()
-    return texts.select("data_invio", send_month("data_invio").alias("month"))
+    return columns.parse_send_month(texts, "data_invio", out="month")
 
 
 def crm_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,14 +66,14 @@ def normalize_channel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     current = src["crm_sends"].select(F.col("channel").alias("raw")).distinct()
     legacy = src["legacy_campaigns"].select(F.col("flag_campaign").alias("raw")).distinct()
-    return current.select(F.lit("current").alias("style"), "raw", channel_type_current("raw").alias("type")).unionByName(
-        legacy.select(F.lit("legacy").alias("style"), "raw", channel_type_legacy("raw").alias("type"))
-    )
+    current = columns.normalize_channel(current.select(F.lit("current").alias("style"), "raw"), "raw", "current")
+    legacy = columns.normalize_channel(legacy.select(F.lit("legacy").alias("style"), "raw"), "raw", "legacy")
+    return current.unionByName(legacy)
 
 
 def country_from_affixes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = _single(spark, source_dir).crm_monthly.select("campaign", "delivery_label").distinct()
-    return pairs.withColumn("country", country_from_affixes("campaign", "delivery_label"))
+    return columns.country_from_affixes(pairs, "campaign", "delivery_label")
 
 
 def upload_revision_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,7 +85,7 @@ def upload_revision_audit_job(spark: SparkSession, source_dir: str) -> DataFrame
 # --- web -------------------------------------------------------------------
 def normalize_tracking_code_job(spark: SparkSession, source_dir: str) -> DataFrame:
     codes = load_sources(spark, source_dir)["web_tracking"].select("tracking_code").distinct()
-    return codes.select("tracking_code", normalize_code("tracking_code").alias("code"))
+    return columns.normalize_tracking_code(codes, "tracking_code", out="code")
 
 
 def web_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,7 +146,7 @@ def exclude_migrated_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def country_from_name_job(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = load_sources(spark, source_dir)["legacy_campaigns"].select("country", "campaign").distinct()
-    return pairs.withColumn("report_country", country_from_name("country", "campaign"))
+    return columns.country_from_name(pairs, "country", "campaign", out="report_country")
 
 
 def legacy_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:

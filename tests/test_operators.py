@@ -160,3 +160,24 @@ def test_match_orders_equals_the_disjunctive_join(spark, invoices, codes):
         hits = [c for (oid, c) in set(codes) if oid is not None and oid in (row[1], row[3])]
         want += [tuple(row) + (c,) for c in hits] or [tuple(row) + (None,)]
     assert got == sorted(want, key=repr)
+
+
+def test_split_by_conflict_routes_rows_like_sql(spark):
+    merged = _merged(spark, [_row("BQ", "A", 5), _row("OLD", "A", 5), _row("BQ", "B", 1), _row("OLD", None, 3)])
+    inside, outside = reconcile.split_by_conflict(merged, reconcile.conflict_keys(merged))
+    assert sorted(r["campaign"] for r in inside.collect()) == ["A", "A"]
+    assert [r["campaign"] for r in outside.collect()] == ["B"]
+
+
+def test_column_jobs(spark):
+    from attribly.operators import columns
+
+    df = spark.createDataFrame([("a|b|", "2", "MOBILE", Decimal("1.5"))], "code string, qty string, flag string, m decimal(38,9)")
+    out = (
+        df.transform(columns.normalize_tracking_code, "code")
+        .transform(columns.cast_measures, ["qty"])
+        .transform(columns.normalize_channel, "flag", "legacy")
+        .transform(columns.mask_measures, ["m"])
+        .first()
+    )
+    assert (out["code"], out["qty"], out["type"], out["m"]) == ("a_b", Decimal("2.000000000"), "SMS", Decimal("0E-9"))
