@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from attribly.fsutil import HadoopFs as _Fs
+from attribly.fsutil import HadoopFs
 
 
 def source_tag(*parts: str) -> str:
@@ -34,7 +34,7 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root, schema
-        self._fs = _Fs(spark)
+        self._fs = HadoopFs(spark)
 
     def _commits(self) -> list[int]:
         return sorted(int(n) for n in self._fs.children(os.path.join(self.root, "_commits")) if n.isdigit())
@@ -66,7 +66,7 @@ class ChangelogTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, part_col: str):
         self.spark, self.root, self.schema, self.part_col = spark, root, schema, part_col
-        self._fs = _Fs(spark)
+        self._fs = HadoopFs(spark)
 
     def write_partition(self, df: DataFrame) -> None:
         """``df`` carries ``part_col``; its partitions are replaced atomically."""

@@ -9,15 +9,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from attribly.sources.schemas import ddl_schema
 
 from attribly.config import DEFAULT_CONFIG, ReportConfig
 from attribly.operators.crm import newest_uploads, with_send_code
 from attribly.plans.pipeline import ReportPipeline
 from attribly.plans.storage import materialize, table_path
-from attribly.plans.store import SnapshotTable, _Fs, source_tag
+from attribly.fsutil import HadoopFs
+from attribly.plans.store import SnapshotTable, source_tag
+from attribly.sources.schemas import ddl_schema
 from attribly.streaming.crm import CODED_SEND_SCHEMA
 
 REPORT_SCHEMA = ddl_schema(
@@ -87,7 +86,7 @@ def backfill_report(report: DataFrame, path: str, stop_after: int | None = None)
     ``<path>_progress``.  On restart, finished months are skipped.
     """
     spark = report.sparkSession
-    fs = _Fs(spark)
+    fs = HadoopFs(spark)
     progress = path.rstrip("/") + "_progress"
     done = set(fs.children(progress))
     written = 0

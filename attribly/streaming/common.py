@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from attribly.plans.storage import require_root
-from attribly.plans.store import _Fs, source_tag
+from attribly.fsutil import HadoopFs
+from attribly.plans.store import source_tag
 from attribly.sources.schemas import SCHEMAS
 
 
@@ -34,7 +35,7 @@ def read_stream(spark: SparkSession, name: str, path: str, max_files_per_trigger
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _Fs(spark).is_file(path):
+    if HadoopFs(spark).is_file(path):
         folder, file_name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from attribly.sources.schemas import ddl_schema
 
 from attribly.functions import month_of_date, normalize_code
 from attribly.plans.store import ChangelogTable
-from attribly.sources.schemas import SCHEMAS
+from attribly.sources.schemas import SCHEMAS, ddl_schema
 from attribly.streaming.common import read_stream, run_available, stream_location, table_input
 
 WEB_MONTHLY_SCHEMA = ddl_schema("code string, month date, unsubscribe bigint, visits bigint")

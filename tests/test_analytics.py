@@ -13,7 +13,6 @@ from attribly.operators.forecast import revenue_forecast
 from attribly.plans.pipeline import ReportPipeline
 from attribly.plans.storage import reliable_checkpoint
 from attribly.sources import load_sources
-from attribly.operators import web
 
 
 def test_approx_orders_within_five_percent(spark, sf001):

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from attribly.functions import (
     channel_type_current,
