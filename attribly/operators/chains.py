@@ -43,29 +43,29 @@ def connected_roots(
     smallest label among itself and its neighbours, then the label of its
     label.  Labels only decrease and stay inside the component, so the loop
     ends when a round changes nothing (at most about the component diameter,
-    usually far fewer rounds thanks to the jumps).  Each round's labels are cut
-    from the lineage with ``cut_lineage`` so the plan does not grow; the driver
-    only receives one number per round.
+    usually far fewer rounds thanks to the jumps).  Each round's labels are
+    written with ``cut_lineage`` together with a changed flag, so the plan does
+    not grow and the convergence test reads the written rows; the driver only
+    receives one number per round.
     """
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
+        own = labels.select("node", "label", F.lit(True).alias("_own"))
         from_neighbours = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
+            F.col("dst").alias("node"), F.col("label"), F.lit(False).alias("_own")
+        )
+        stepped = own.unionByName(from_neighbours).groupBy("node").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("_own"), F.col("label"))).alias("_old")
         )
-        stepped = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
         hop = stepped.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
         jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")
-        )
-        new = cut_lineage(jumped)
-        changed = (
-            new.join(labels.select("node", F.col("label").alias("_old")), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label"),
+            "_old",
         )
-        labels = new
-        if changed == 0:
+        new = cut_lineage(jumped.select("node", "label", (F.col("label") < F.col("_old")).alias("_changed")))
+        labels = new.select("node", "label")
+        if new.where(F.col("_changed")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 

@@ -71,10 +71,9 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(require_root(spark), *parts)
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
+def reliable_checkpoint(df: DataFrame, name: str = "round") -> DataFrame:
     """Like :func:`materialize`, but an iterative job that must cut its
     lineage every round refuses to run without a shared checkpoint folder."""
-    ensure_context_checkpoint_dir(df.sparkSession)
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    if not checkpoint_root(df.sparkSession):
         raise StorageNotConfigured("iterative jobs need spark.checkpoint.dir")
-    return df.checkpoint(eager=True)
+    return materialize(df, name)
