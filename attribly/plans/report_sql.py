@@ -7,6 +7,8 @@ named like the raw tables, with the default cutover 2024-07-01 and FX year
 the tests run both and compare.  Each constant is named for what it computes.
 """
 
+from attribly import config as cfg
+
 # --- shared fragments ------------------------------------------------------
 _CUTOVER = "DATE '2024-07-01'"
 _FX_YEAR = "2025"
@@ -26,24 +28,25 @@ _WEB_CODE = "rtrim(replace(tracking_code, '|', '_'), '_')"
 _DEC = "DECIMAL(38,9)"
 
 
+def _q(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
 def _affix_country(campaign: str, label: str) -> str:
-    parts = []
+    whens = []
     for side, c in (("left", campaign), ("right", label)):
-        parts.append(
-            f"WHEN {side}({c}, 2) = 'GB' THEN 'UK' WHEN {side}({c}, 2) = 'CN' THEN 'FR' "
-            f"WHEN {side}({c}, 3) = ' US' THEN 'US' "
-            f"WHEN {side}({c}, 2) IN ('UK', 'IT', 'DE', 'FR', 'US', 'AU') THEN {side}({c}, 2)"
-        )
-    return "CASE " + " ".join(parts) + " ELSE 'NOT SET' END"
+        whens += [f"WHEN {side}({c}, 2) = {_q(raw)} THEN {_q(mapped)}" for raw, mapped in cfg.AFFIX_REMAP]
+        whens.append(f"WHEN {side}({c}, 3) = {_q(cfg.AFFIX_SPACED_US)} THEN 'US'")
+        codes = ", ".join(_q(x) for x in cfg.AFFIX_COUNTRIES)
+        whens.append(f"WHEN {side}({c}, 2) IN ({codes}) THEN {side}({c}, 2)")
+    return "CASE " + " ".join(whens) + f" ELSE {_q(cfg.AFFIX_DEFAULT)} END"
 
 
 def _name_country(country: str, campaign: str) -> str:
-    return (
-        f"CASE WHEN {country} = 'Australia' THEN 'AU' WHEN {country} = 'France' THEN 'FR' "
-        f"WHEN {country} = 'Italy' THEN 'IT' WHEN {country} = 'Germnay' THEN 'DE' "
-        f"WHEN {country} = 'United Kingdom' THEN 'UK' WHEN {country} = 'United States' THEN 'US' "
-        f"WHEN left({campaign}, 2) = 'DE' THEN 'DE' ELSE 'Not Set' END"
-    )
+    whens = [f"WHEN {country} = {_q(name)} THEN {_q(code)}" for name, code in cfg.LEGACY_COUNTRY_NAMES]
+    prefix, code = cfg.LEGACY_CAMPAIGN_PREFIX_COUNTRY
+    whens.append(f"WHEN left({campaign}, {len(prefix)}) = {_q(prefix)} THEN {_q(code)}")
+    return "CASE " + " ".join(whens) + f" ELSE {_q(cfg.LEGACY_COUNTRY_DEFAULT)} END"
 
 
 def _converted(local: str, rate: str) -> str:
