@@ -92,12 +92,14 @@ def match_orders(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
     two equi-joins against the codes grouped per order id, so no nested loop is
     planned: first on the order number, then on the reference where it differs
     from the order number (a map row matching both counts once).  The grouped
-    codes of one order are the distinct campaign codes its web hits carried.
+    codes of one order are the distinct campaign codes its web hits carried
+    (a set, built map-side, so ``order_codes`` may also be the raw, repeated
+    pairs of the web export; a NULL code is kept inside its struct).
     """
     codes = (
         order_codes.where(F.col("order_id_string").isNotNull())
         .groupBy("order_id_string")
-        .agg(F.collect_list(F.struct("code")).alias("codes"))
+        .agg(F.collect_set(F.struct("code")).alias("codes"))
     )
     by_order = codes.select(F.col("order_id_string").alias("_oid1"), F.col("codes").alias("_codes1"))
     by_ref = codes.select(F.col("order_id_string").alias("_oid2"), F.col("codes").alias("_codes2"))

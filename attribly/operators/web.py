@@ -26,3 +26,9 @@ def web_monthly(web_tracking: DataFrame) -> DataFrame:
 def order_code_map(web_tracking: DataFrame) -> DataFrame:
     """Distinct (web order id, normalised code) pairs, NULLs kept as values."""
     return web_tracking.select("order_id_string", normalize_code("tracking_code").alias("code")).distinct()
+
+
+def order_code_pairs(web_tracking: DataFrame) -> DataFrame:
+    """(web order id, normalised code) of every hit, repeats included: the
+    input of the order match, which de-duplicates per order map-side."""
+    return web_tracking.select("order_id_string", normalize_code("tracking_code").alias("code"))

@@ -133,7 +133,9 @@ class ReportPipeline:
 
     @cached_property
     def match_orders(self) -> DataFrame:
-        return sales.match_orders(self.stitch_sales, self.order_code_map)
+        # The raw (order, code) pairs: the match builds each order's code set
+        # in one aggregation instead of a distinct followed by a grouping.
+        return sales.match_orders(self.stitch_sales, web.order_code_pairs(self.sources["web_tracking"]))
 
     @cached_property
     def rated_sales(self) -> DataFrame:
