@@ -28,10 +28,25 @@ REPORT_SCHEMA = ddl_schema(
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 
 
+# Rows per written file: large months are split into several files, small
+# months give one file each instead of one per task.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def _by_month(rows: DataFrame):
+    """Writer that puts each month's rows into its own partition folder, with
+    the rows of one month gathered first so each month gets few files."""
+    return (
+        rows.repartition("date")
+        .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .partitionBy("date")
+    )
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Write the report as a Parquet table for BI tools, replaced on each run
     and organised by month."""
-    report.write.mode("overwrite").partitionBy("date").parquet(path)
+    _by_month(report).mode("overwrite").parquet(path)
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +56,7 @@ def read_report_table(spark: SparkSession, path: str) -> DataFrame:
 def _replace_months(rows: DataFrame, path: str) -> None:
     """Replace the month partitions present in ``rows``; other months stay.
     Spark stages the new files and swaps each partition at job commit."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    _by_month(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def report_months(report: DataFrame) -> list[dt.date]:
