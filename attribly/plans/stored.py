@@ -28,16 +28,20 @@ REPORT_SCHEMA = ddl_schema(
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 
 
-# Rows per written file: large months are split into several files, small
-# months give one file each instead of one per task.
+# Rows per written file, and the number of writer tasks one month is spread
+# over: a month gets a few files instead of one per upstream task, and a month
+# holding most of the rows is still written by several tasks.
 MAX_ROWS_PER_FILE = 5_000_000
+WRITERS_PER_MONTH = 8
 
 
 def _by_month(rows: DataFrame):
-    """Writer that puts each month's rows into its own partition folder, with
-    the rows of one month gathered first so each month gets few files."""
+    """Writer that puts each month's rows into its own partition folder.  The
+    rows are gathered by month and a hash of the row (deterministic, so a
+    retried task writes the same rows) before writing."""
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(WRITERS_PER_MONTH))
     return (
-        rows.repartition("date")
+        rows.repartition(F.col("date"), spread)
         .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy("date")
     )
