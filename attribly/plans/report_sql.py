@@ -429,3 +429,46 @@ LATE_ARRIVAL_PROFILE_SQL = (
 WEB_HITS_DEDUP_SQL = "SELECT DISTINCT ON (hit_id) * FROM web_tracking"
 INVOICE_TOTALS_CURRENT_SQL = _with_all("SELECT * FROM current_totals")
 REVENUE_MONTHLY_CURRENT_SQL = _with_all(f"SELECT * FROM revenue_monthly WHERE month >= {_CUTOVER}")
+
+
+def _valid_ymd(text: str) -> str:
+    return f"(regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND TRY_CAST({text} AS DATE) IS NOT NULL)"
+
+
+def _bad_check(kind: str, c: str) -> str:
+    if kind == "int":
+        return f"NOT regexp_full_match({c}, '-?[0-9]+')"
+    if kind == "dec":
+        return f"NOT regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?')"
+    if kind == "dotted_date":
+        return f"NOT {_valid_ymd(f'replace({c}, {chr(39)}.{chr(39)}, {chr(39)}-{chr(39)})')}"
+    if kind == "date10":
+        return f"NOT {_valid_ymd(f'left({c}, 10)')}"
+    if kind == "send_date":
+        parts = f"string_split({c}, '/')"
+        slashed = _valid_ymd(f"{parts}[3] || '-' || {parts}[2] || '-1'")
+        return (
+            f"CASE WHEN contains({c}, '/') THEN (len({parts}) >= 3 AND NOT {slashed}) "
+            f"ELSE NOT {_valid_ymd(f'left({c}, 8) || {chr(39)}01{chr(39)}')} END"
+        )
+    if kind == "url":
+        return (
+            f"(strpos({c}, 'utm_medium=') = 0 OR strpos({c}, 'utm_campaign=') = 0 "
+            f"OR strpos({c}, 'utm_campaign=') < strpos({c}, 'utm_medium='))"
+        )
+    raise ValueError(kind)
+
+
+def _validation_sql() -> str:
+    from attribly.sources.validation import CHECKS
+
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_bad_check(k, c)})) AS bad_rows FROM {t}"
+        for t, c, k in CHECKS
+    ]
+    return " UNION ALL ".join(parts)
+
+
+VALIDATE_SOURCES_SQL = _validation_sql()

@@ -58,6 +58,7 @@ PAIRS = [
     ("report_monthly_rollup", jobs.report_monthly_rollup_job, report_sql.REPORT_MONTHLY_ROLLUP_SQL),
     ("unmapped_dimensions", jobs.unmapped_dimensions_job, report_sql.UNMAPPED_DIMENSIONS_SQL),
     ("crm_monthly_stream", crm_stream.crm_monthly_stream_job, report_sql.CRM_MONTHLY_SQL),
+    ("validate_sources", jobs.validate_sources_job, report_sql.VALIDATE_SOURCES_SQL),
 ]
 
 
@@ -69,6 +70,7 @@ def test_query_matches_sql(spark, sf001, name, job, sql):
 ODD_PAIRS = [p for p in PAIRS if p[0] in {
     "latest_upload", "crm_monthly", "web_monthly", "stitch_sales", "match_orders", "revenue_monthly",
     "revenue_by_type", "legacy_monthly", "exclude_migrated", "merge_sources", "conflict_keys", "campaign_report",
+    "validate_sources", "unattributed_revenue", "upload_revision_audit", "duplicate_invoice_lines",
 }]
 
 
