@@ -14,7 +14,7 @@ from attribly.functions.dates import (
     send_month,
 )
 from attribly.functions.labels import clean_label
-from attribly.functions.numbers import as_measure, convert_to_euro, round_to_long
+from attribly.functions.numbers import as_measure, average_rate, convert_to_euro, round_to_long
 from attribly.functions.rules import (
     channel_type_current,
     channel_type_legacy,
@@ -26,6 +26,7 @@ from attribly.functions.rules import (
 __all__ = [
     "archive_sales_day",
     "as_measure",
+    "average_rate",
     "channel_type_current",
     "channel_type_legacy",
     "clean_label",

@@ -19,14 +19,21 @@ def round_to_long(col: str) -> Column:
     return expr(f"CAST(round({ident(col)}, 0) AS BIGINT)")
 
 
+def average_rate(rate_sum: Column, rate_count: Column) -> Column:
+    """Average of the rates, rounded half up once to 9 decimals (NULL without
+    rates): ``decimal(38,9) / count`` divides exactly and rounds at scale 9."""
+    return F.when(rate_count > 0, (rate_sum.cast(MEASURE_DDL) / rate_count).cast("decimal(18,9)"))
+
+
 def convert_to_euro(local_sum: Column, avg_rate: Column) -> Column:
-    """``local_sum / avg_rate`` to 9 decimals, or ``local_sum`` when the group has
-    no rate.
+    """``local_sum / avg_rate`` rounded half up to 9 decimals, or ``local_sum``
+    when the group has no rate.
 
-    Both operands are narrowed first (the sum to 28 digits, the average rate to
-    18 digits, each with 9 decimals) so that Spark's decimal division keeps 10
-    fractional digits before the final rounding to ``decimal(38,9)``.
+    The operands are narrowed (the sum to 24 digits, the rate to 18, each with
+    9 decimals) so that Spark's decimal division keeps 14 fractional digits;
+    the final rounding to 9 decimals then matches rounding the exact quotient
+    except when digits 10 to 14 are exactly 49999.
     """
-    num = local_sum.cast("decimal(28,9)")
+    num = local_sum.cast("decimal(24,9)")
     den = avg_rate.cast("decimal(18,9)")
     return F.coalesce((num / den).cast(MEASURE_DDL), local_sum.cast(MEASURE_DDL))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attribly.config import DEFAULT_CONFIG, ReportConfig
-from attribly.functions import as_measure, channel_type_legacy, convert_to_euro, country_from_name
+from attribly.functions import as_measure, average_rate, channel_type_legacy, convert_to_euro, country_from_name
 from attribly.operators.sets import bounded_broadcast, where_not_in
 
 # Legacy text measures and the report measure each one feeds.
@@ -56,7 +56,7 @@ def legacy_monthly(
     local = F.sum(as_measure("revenue"))
     return grouped.agg(
         *[F.sum(as_measure(src)).alias(dst) for src, dst in LEGACY_MEASURES],
-        convert_to_euro(local, F.avg("rate")).alias("revenue"),
+        convert_to_euro(local, average_rate(F.sum("rate"), F.count("rate"))).alias("revenue"),
         local.alias("revenue_local"),
         F.sum(as_measure("orders")).alias("orders"),
         F.sum(as_measure("unsubscribe")).alias("unsubscribe"),

@@ -9,6 +9,7 @@ from attribly.config import DEFAULT_CONFIG, MEASURE_DDL, ReportConfig
 from attribly.functions import (
     archive_sales_day,
     as_measure,
+    average_rate,
     convert_to_euro,
     current_sales_day,
     month_of_date,
@@ -148,9 +149,8 @@ def convert_revenue(df: DataFrame, keys, amount: str, rate: str) -> DataFrame:
     """Per group: ``revenue_local`` (decimal sum of the amount) and ``revenue``
     (that sum over the group's average rate, or the sum when no row has a rate)."""
     local = F.sum(F.col(amount).cast(MEASURE_DDL))
-    return df.groupBy(*keys).agg(
-        convert_to_euro(local, F.avg(rate)).alias("revenue"), local.alias("revenue_local")
-    )
+    avg_rate = average_rate(F.sum(rate), F.count(rate))
+    return df.groupBy(*keys).agg(convert_to_euro(local, avg_rate).alias("revenue"), local.alias("revenue_local"))
 
 
 def attach_rates(matched: DataFrame, rates: DataFrame, row_limit: int | None = None, row_bound: int | None = None):
@@ -186,7 +186,7 @@ def invoice_revenue(rated: DataFrame) -> DataFrame:
 
 def _revenue_from_invoices():
     local = F.sum("local")
-    avg_rate = F.when(F.sum("rate_rows") > 0, F.sum("rate_sum") / F.sum("rate_rows"))
+    avg_rate = average_rate(F.sum("rate_sum"), F.sum("rate_rows"))
     return [
         convert_to_euro(local, avg_rate).alias("revenue"),
         local.cast(MEASURE_DDL).alias("revenue_local"),
