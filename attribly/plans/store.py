@@ -62,11 +62,24 @@ class SnapshotTable:
 
 class ChangelogTable:
     """Rows written per batch into partition ``<part_col>=<value>``; writing a
-    batch again replaces that partition only."""
+    batch again replaces that partition only.
+
+    Readers need every batch since the last compaction: :meth:`compact` folds
+    all batches up to a given one into a base snapshot (``<root>_base/v=<n>``,
+    committed by a marker), and :meth:`read` returns that base plus the later
+    batches, so the read cost stays bounded however long the stream runs.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, part_col: str):
         self.spark, self.root, self.schema, self.part_col = spark, root, schema, part_col
         self._fs = HadoopFs(spark)
+        self._base = SnapshotTable(spark, root.rstrip("/") + "_base", self.full_schema)
+
+    @property
+    def full_schema(self) -> StructType:
+        from pyspark.sql.types import LongType, StructField
+
+        return StructType(self.schema.fields + [StructField(self.part_col, LongType())])
 
     def write_partition(self, df: DataFrame) -> None:
         """``df`` carries ``part_col``; its partitions are replaced atomically."""
@@ -78,8 +91,27 @@ class ChangelogTable:
         )
 
     def read(self) -> DataFrame:
-        if not self._fs.exists(self.root):
-            from pyspark.sql.types import LongType, StructField
-
-            return self.spark.createDataFrame([], StructType(self.schema.fields + [StructField(self.part_col, LongType())]))
-        return self.spark.read.parquet(self.root)
+        """The base snapshot (if any) plus every batch written after it."""
+        from pyspark.sql import functions as F
+
+        base_version = self._base.latest_version()
+        if self._fs.exists(self.root):
+            changes = self.spark.read.schema(self.full_schema).parquet(self.root)
+        else:
+            changes = self.spark.createDataFrame([], self.full_schema)
+        changes = changes.select(*[f.name for f in self.full_schema.fields])
+        if base_version == 0:
+            return changes
+        return self._base.read().unionByName(changes.where(F.col(self.part_col) > F.lit(base_version)))
+
+    def compact(self, reduce, upto: int) -> None:
+        """Fold every batch up to ``upto`` into a new base snapshot.
+
+        ``reduce`` turns the rows read so far into the current state with the
+        same columns (for example the newest value per key); its rows are
+        stored with ``part_col`` set to ``upto``.
+        """
+        from pyspark.sql import functions as F
+
+        current = reduce(self.read().where(F.col(self.part_col) <= F.lit(upto)))
+        self._base.write(current.withColumn(self.part_col, F.lit(upto).cast("bigint")), version=upto)

@@ -41,6 +41,10 @@ def read_stream(spark: SparkSession, name: str, path: str, max_files_per_trigger
     return reader.parquet(path)
 
 
+# Micro-batches between compactions of a stream's changelog.
+COMPACT_EVERY = 100
+
+
 def table_input(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from attribly.operators.crm import crm_monthly, newest_uploads, with_send_code
 from attribly.plans.store import ChangelogTable
 from attribly.sources.schemas import ddl_schema
-from attribly.streaming.common import read_stream, run_available, stream_location, table_input
+from attribly.streaming.common import COMPACT_EVERY, read_stream, run_available, stream_location, table_input
 
 CODED_SEND_SCHEMA = ddl_schema(
     "nome_campagna string, brand string, execution_type string, label_padre string, data_invio string, "
@@ -17,7 +17,9 @@ CODED_SEND_SCHEMA = ddl_schema(
 )
 
 
-def crm_monthly_stream(spark: SparkSession, crm_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def crm_monthly_stream(
+    spark: SparkSession, crm_path: str, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Monthly CRM funnel maintained from uploads read as a stream.
 
     Every micro-batch stores, per send key it contains, only its newest rows
@@ -33,6 +35,8 @@ def crm_monthly_stream(spark: SparkSession, crm_path: str, max_files_per_trigger
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changelog.write_partition(newest_uploads(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(lambda rows: newest_uploads(rows.drop("batch_id")), batch_id)
 
     run_available(coded.writeStream.option("checkpointLocation", loc.checkpoint).foreachBatch(write_batch))
     return crm_monthly(newest_uploads(changelog.read().drop("batch_id")))

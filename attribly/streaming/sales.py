@@ -11,7 +11,7 @@ from attribly.operators import sales
 from attribly.plans.store import ChangelogTable
 from attribly.sources import load_sources, read_table
 from attribly.sources.schemas import ddl_schema
-from attribly.streaming.common import read_stream, run_available, stream_location, table_input
+from attribly.streaming.common import COMPACT_EVERY, read_stream, run_available, stream_location, table_input
 from attribly.streaming.web import latest_per_key
 
 INVOICE_TOTALS_SCHEMA = ddl_schema(
@@ -27,6 +27,7 @@ def invoice_totals_stream(
     segments_path: str,
     config: ReportConfig = DEFAULT_CONFIG,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Current invoice totals (from the cutover on, returns excluded),
     maintained from invoice lines read as a stream.
@@ -52,6 +53,8 @@ def invoice_totals_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changelog.write_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(lambda rows: latest_per_key(rows, INVOICE_KEYS, ["netto"]), batch_id)
 
     run_available(
         totals.writeStream.outputMode("update").option("checkpointLocation", loc.checkpoint).foreachBatch(write_batch)

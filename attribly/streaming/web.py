@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from attribly.functions import month_of_date, normalize_code
 from attribly.plans.store import ChangelogTable
 from attribly.sources.schemas import SCHEMAS, ddl_schema
-from attribly.streaming.common import read_stream, run_available, stream_location, table_input
+from attribly.streaming.common import COMPACT_EVERY, read_stream, run_available, stream_location, table_input
 
 WEB_MONTHLY_SCHEMA = ddl_schema("code string, month date, unsubscribe bigint, visits bigint")
 
@@ -19,7 +19,9 @@ def latest_per_key(changelog: DataFrame, keys: list[str], values: list[str], ord
     return changelog.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def web_monthly_stream(spark: SparkSession, web_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def web_monthly_stream(
+    spark: SparkSession, web_path: str, max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Monthly visits and unsubscribes per code, maintained from the web export
     read as a stream.
 
@@ -38,13 +40,17 @@ def web_monthly_stream(spark: SparkSession, web_path: str, max_files_per_trigger
         .agg(F.sum("unsubscribe").alias("unsubscribe"), F.sum("visits").alias("visits"))
     )
 
+    keys, values = ["code", "month"], ["unsubscribe", "visits"]
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changelog.write_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if batch_id > 0 and batch_id % compact_every == 0:
+            changelog.compact(lambda rows: latest_per_key(rows, keys, values), batch_id)
 
     run_available(
         totals.writeStream.outputMode("update").option("checkpointLocation", loc.checkpoint).foreachBatch(write_batch)
     )
-    return latest_per_key(changelog.read(), ["code", "month"], ["unsubscribe", "visits"])
+    return latest_per_key(changelog.read(), keys, values)
 
 
 def web_hits_dedup_stream(spark: SparkSession, web_path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -38,9 +38,9 @@ def test_web_monthly_stream_restarts_and_counts_late_rows_once(spark, sf0001, in
     hits = load_sources(spark, sf0001)["web_tracking"]
     files = _split(spark, hits, "exported_at", 4)
     _feed(files, inbox, [0, 1])
-    web_monthly_stream(spark, inbox, max_files_per_trigger=1)
+    web_monthly_stream(spark, inbox, max_files_per_trigger=1, compact_every=2)
     _feed(files, inbox, [2, 3])
-    first = web_monthly_stream(spark, inbox, max_files_per_trigger=1).collect()
+    first = web_monthly_stream(spark, inbox, max_files_per_trigger=1, compact_every=2).collect()
     again = web_monthly_stream(spark, inbox).collect()
     want = web.web_monthly(hits).collect()
     assert bag(first) == bag(want) == bag(again)
@@ -62,8 +62,8 @@ def test_crm_monthly_stream_retracts_older_uploads_in_any_arrival_order(spark, s
     files = _split(spark, sends, "data_upload", 4)
     # Newest uploads first, then the older ones: late old uploads must not win.
     _feed(files, inbox, [3, 2])
-    crm_monthly_stream(spark, inbox, max_files_per_trigger=1)
+    crm_monthly_stream(spark, inbox, max_files_per_trigger=1, compact_every=2)
     _feed(files, inbox, [1, 0])
-    got = crm_monthly_stream(spark, inbox, max_files_per_trigger=1).collect()
+    got = crm_monthly_stream(spark, inbox, max_files_per_trigger=1, compact_every=2).collect()
     want = crm.crm_monthly(crm.latest_upload(sends)).collect()
     assert bag(got) == bag(want)
