@@ -18,8 +18,6 @@ from attribly.functions import (
 from attribly.operators.columns import filter_sales
 from attribly.operators.sets import bounded_broadcast
 
-INVOICE_KEYS = ("org_cod", "customer_purchase_order_number", "invoice_doc_no", "your_reference", "date")
-
 
 def segment_copies(customer_segments: DataFrame) -> DataFrame:
     """Per segment code, the number of distinct (code, description, level)
