@@ -180,3 +180,24 @@ def test_column_jobs(spark):
         .first()
     )
     assert (out["code"], out["qty"], out["type"], out["m"]) == ("a_b", Decimal("2.000000000"), "SMS", Decimal("0E-9"))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["BQ", "OLD"]), st.sampled_from(["A", "B", "C"]), st.sampled_from([0, 5, 7, None]),
+                  st.integers(min_value=0, max_value=50)),
+        min_size=1,
+        max_size=8,
+    )
+)
+def test_resolution_keeps_business_totals_and_counts_funnel_once(spark, rows):
+    merged = _merged(spark, [_row(s, c, d, r) for s, c, d, r in rows])
+    out = reconcile.resolve_conflicts(merged, reconcile.conflict_keys(merged)).collect()
+    # Business measures: every merged row's revenue appears exactly once.
+    assert sum(int(r["revenue"]) for r in out) == sum(r for *_, r in rows)
+    # Funnel: a conflicting month-campaign keeps only the legacy rows' funnel.
+    conflicting = {c for (s, c, d, _) in rows if s == "BQ" and any(s2 == "OLD" and c2 == c and d2 == d for (s2, c2, d2, _) in rows)}
+    for c in conflicting:
+        want = sum(d or 0 for (s, c2, d, _) in rows if c2 == c and s == "OLD")
+        assert sum(int(r["delivered"] or 0) for r in out if r["campaign"] == c) == want
