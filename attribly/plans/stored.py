@@ -78,7 +78,17 @@ def upsert_report_months(report: DataFrame, months: Iterable[dt.date], path: str
     wanted = list(months)
     if not wanted:
         return
-    _replace_months(report.where(F.col("date").isin(wanted)), path)
+    rows = report.where(F.col("date").isin(wanted))
+    _replace_months(rows, path)
+    # A month of the set that no longer has report rows must end up empty:
+    # its partition folder is overwritten with an empty file set.
+    present = {r[0] for r in rows.select("date").distinct().collect()}
+    fs = HadoopFs(report.sparkSession)
+    empty = report.limit(0).drop("date")
+    for month in wanted:
+        folder = os.path.join(path, f"date={month.isoformat()}")
+        if month not in present and fs.exists(folder):
+            empty.write.mode("overwrite").parquet(folder)
 
 
 def report_month_upsert_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -74,3 +74,14 @@ def test_upload_batches_in_any_order_match_latest_upload(spark, sf0001):
     for g in groups:
         apply_upload_batch(table, sends.where(day.isin(g)))
     assert bag(table.read().collect()) == bag(crm.latest_upload(sends).collect())
+
+
+def test_upsert_empties_a_month_that_lost_all_rows(spark, report):
+    path = _folder()
+    months = report_months(report)
+    upsert_report_months(report, months, path)
+    gone = months[0]
+    upsert_report_months(report.where(F.col("date") != F.lit(gone)), [gone], path)
+    stored = read_report_table(spark, path)
+    assert stored.where(F.col("date") == F.lit(gone)).count() == 0
+    assert bag(stored.collect()) == bag(report.where(F.col("date") != F.lit(gone)).collect())
