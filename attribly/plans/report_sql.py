@@ -472,3 +472,21 @@ def _validation_sql() -> str:
 
 
 VALIDATE_SOURCES_SQL = _validation_sql()
+
+SUBSCRIPTION_CHAIN_ROOTS_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT customer_purchase_order_number AS o, your_reference AS r FROM invoice_lines
+  UNION ALL
+  SELECT customer_purchase_order_number, your_reference FROM invoice_archive),
+orders AS (SELECT DISTINCT o FROM pairs WHERE o IS NOT NULL),
+links AS (
+  SELECT DISTINCT p.o AS a, p.r AS b FROM pairs p JOIN orders ON orders.o = p.r
+  WHERE p.o IS NOT NULL AND p.o <> p.r),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(node, other) AS (
+  SELECT o, o FROM orders
+  UNION
+  SELECT reach.node, edges.b FROM reach JOIN edges ON edges.a = reach.other)
+SELECT node AS order_number, min(other) AS root_order, count(DISTINCT other) AS group_size
+FROM reach GROUP BY node
+"""

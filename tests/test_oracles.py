@@ -59,6 +59,7 @@ PAIRS = [
     ("unmapped_dimensions", jobs.unmapped_dimensions_job, report_sql.UNMAPPED_DIMENSIONS_SQL),
     ("crm_monthly_stream", crm_stream.crm_monthly_stream_job, report_sql.CRM_MONTHLY_SQL),
     ("validate_sources", jobs.validate_sources_job, report_sql.VALIDATE_SOURCES_SQL),
+    ("subscription_chain_roots", jobs.subscription_chain_roots_job, report_sql.SUBSCRIPTION_CHAIN_ROOTS_SQL),
 ]
 
 
