@@ -6,14 +6,16 @@
     web_tracking -> web_monthly ; web_tracking -> order_code_map
     invoice_lines, exchange_rates, org_countries -> fx_rates
     invoice_lines, invoice_archive, customer_segments -> stitch_sales
-        -> match_orders(order_code_map) -> rates attached
+        -> match_orders(web order codes) -> rates attached -> invoice_revenue
         -> revenue_monthly ; revenue_by_type
     same-month, legacy, recurring and deferred branches -> merge_sources
         -> conflict_keys -> resolved rows -> report (+ untracked conversions)
 
-Each attribute is a lazily built DataFrame; nothing runs until an action.
-Intermediates read by several branches are the same DataFrame objects, so
-their shuffles appear as identical exchanges that Spark reuses.
+Each attribute is a lazily built DataFrame.  The three intermediates that
+several branches read (``crm_monthly``, ``invoice_revenue`` and the merged
+rows) are written once under the shared checkpoint folder when
+``share_intermediates`` is on, which runs the plan up to them at the moment
+the attribute is first used; everything else runs only on an action.
 """
 
 from __future__ import annotations
