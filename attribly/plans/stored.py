@@ -155,8 +155,8 @@ def apply_upload_batch(table: SnapshotTable, batch: DataFrame, on_malformed: str
     days = coded.select(F.to_date("data_upload").alias("_day")).distinct()
     stored = table.read()
     kept = stored.join(days, F.to_date(stored["data_upload"]) == days["_day"], "left_anti")
-    merged = materialize(newest_uploads(kept.unionByName(coded)))
-    return table.write(merged)
+    # Version n is read while version n + 1 is written, so no copy is needed.
+    return table.write(newest_uploads(kept.unionByName(coded)))
 
 
 def crm_upload_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
