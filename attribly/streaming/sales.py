@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from attribly.config import DEFAULT_CONFIG, ReportConfig
 from attribly.functions import as_measure, current_sales_day, normalize_code
 from attribly.operators import sales
+from attribly.operators.sets import bounded_broadcast
 from attribly.plans.store import ChangelogTable
 from attribly.sources import load_sources, read_table
+from attribly.sources.loader import table_rows
 from attribly.sources.schemas import ddl_schema
 from attribly.streaming.common import COMPACT_EVERY, read_stream, run_available, stream_location, table_input
 from attribly.streaming.web import latest_per_key
@@ -40,7 +42,12 @@ def invoice_totals_stream(
     """
     loc = stream_location(spark, "invoice_totals", lines_path, segments_path, config.cutover_str)
     changelog = ChangelogTable(spark, loc.table, INVOICE_TOTALS_SCHEMA, "batch_id")
-    copies = F.broadcast(sales.segment_copies(read_table(spark, "customer_segments", segments_path)))
+    # The segment table is a fixed lookup: its row count bounds the copy table.
+    copies = bounded_broadcast(
+        sales.segment_copies(read_table(spark, "customer_segments", segments_path)),
+        table_rows(spark, "customer_segments", segments_path),
+        config.broadcast_row_limit,
+    )
     day = current_sales_day("accrual_dt")
     lines = read_stream(spark, "invoice_lines", lines_path, max_files_per_trigger).where(
         (as_measure("qta") > 0) & (day >= F.lit(config.cutover))
