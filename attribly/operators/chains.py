@@ -35,7 +35,6 @@ def connected_roots(
     nodes: DataFrame,
     edges: DataFrame,
     cut_lineage: Callable[[DataFrame], DataFrame],
-    max_rounds: int = 200,
 ) -> DataFrame:
     """Smallest node (code-point order) of each node's component.
 
@@ -49,7 +48,7 @@ def connected_roots(
     receives one number per round.
     """
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         own = labels.select("node", "label", F.lit(True).alias("_own"))
         from_neighbours = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label"), F.lit(False).alias("_own")
@@ -67,7 +66,6 @@ def connected_roots(
         labels = new.select("node", "label")
         if new.where(F.col("_changed")).limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def subscription_chain_roots(
