@@ -38,22 +38,41 @@ class WordTokens:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def stretches(self, text: str) -> list[str]:
-        parts = text.split(" ")
-        if all(parts) and not any(x[0].isspace() or x[-1].isspace() for x in parts if x not in self.known):
-            return parts
-        return BREAK.split(text)
+    def learn(self, words: set[str]) -> None:
+        """Remembers the ids of words that follow a space.  A full stop or comma
+        after a letter is a token of its own."""
+        stems = {w: w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words}
+        new = list({x for x in stems.values() if x not in self.known} | {w[-1] for w, stem in stems.items() if stem != w})
+        # Marks are encoded as they stand; stems with the space before them.
+        marks = {x for x in new if x in (".", ",")}
+        ids = self._ids([x if x in marks else " " + x for x in new])
+        alone = {x: i for x, i in zip(new, ids) if x in marks}
+        self.known.update((x, i) for x, i in zip(new, ids) if x not in marks)
+        for word, stem in stems.items():
+            if stem != word:
+                self.known[word] = self.known[stem] + alone[word[-1]]
+        for mark in marks & words:
+            self.known[mark] = self._ids([" " + mark])[0]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [self.stretches(text) for text in texts]
-        new = list({x for parts in split for x in parts[1:] if x not in self.known})
-        firsts = [parts[0] for parts in split]
-        ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(firsts + [" " + x for x in new], add_special_tokens=False)]
-        self.known.update(zip(new, ids[len(firsts) :]))
-        return [first + b"".join([self.known[x] for x in parts[1:]]) for first, parts in zip(ids, split)]
+        split, new = [], set()
+        for text in texts:
+            parts = text.split(" ")
+            unknown = set(parts[1:]).difference(self.known)
+            if text and (not all(parts) or parts[0][-1].isspace() or any(x[0].isspace() or x[-1].isspace() for x in unknown)):
+                parts = BREAK.split(text)
+                unknown = set(parts[1:]).difference(self.known)
+            split.append(parts)
+            new |= unknown
+        self.learn(new)
+        find = self.known.__getitem__
+        return [first + b"".join(map(find, parts[1:])) for first, parts in zip(self._ids([parts[0] for parts in split]), split)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
