@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -20,42 +21,41 @@ PIECES_PER_TASK = 250_000
 REMEMBERED = 400_000
 #: A single space between two visible characters: no token crosses it.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level BPE splits texts into words.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordTokens:
-    """Token ids of texts by a byte-level BPE tokenizer, from remembered words.
+    """Token ids of texts by a byte-level BPE vocabulary, from remembered words.
 
-    The tokenizer splits a text into words before it merges bytes, and a space
-    belongs to the word after it, so each stretch between breaks has the same
-    ids wherever it stands.  Special tokens' strings count as ordinary text.
+    Texts are split into words before bytes are merged, and a space belongs to
+    the word after it, so each stretch between breaks has the same ids wherever
+    it stands.  Special tokens' strings count as ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: bytes):
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.tokenizer = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.mark = self.tokenizer.encode_ordinary("\r")[0]
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_ordinary(text), "<u4")
 
     def learn(self, words: set[str]) -> None:
-        """Remembers the ids of words that follow a space.  A full stop or comma
-        after a letter is a token of its own."""
-        stems = {w: w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words}
-        new = list({x for x in stems.values() if x not in self.known} | {w[-1] for w, stem in stems.items() if stem != w})
-        # Marks are encoded as they stand; stems with the space before them.
-        marks = {x for x in new if x in (".", ",")}
-        ids = self._ids([x if x in marks else " " + x for x in new])
-        alone = {x: i for x, i in zip(new, ids) if x in marks}
-        self.known.update((x, i) for x, i in zip(new, ids) if x not in marks)
-        for word, stem in stems.items():
-            if stem != word:
-                self.known[word] = self.known[stem] + alone[word[-1]]
-        for mark in marks & words:
-            self.known[mark] = self._ids([" " + mark])[0]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Remembers the ids of words that follow a space.  Many are encoded as one
+        text, with carriage returns between them, which are tokens of their own."""
+        plain = [w for w in words if "\r" not in w]
+        for k in range(0, len(plain), 1000):
+            run = plain[k : k + 1000]
+            ids = self.ids(" " + "\r ".join(run))
+            data, start = ids.tobytes(), 0
+            for word, end in zip(run, [*(4 * np.flatnonzero(ids == self.mark)).tolist(), len(data)]):
+                self.known[word] = data[start:end]
+                start = end + 4
+        self.known.update((w, self.ids(" " + w).tobytes()) for w in words.difference(plain))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -72,16 +72,16 @@ class WordTokens:
             new |= unknown
         self.learn(new)
         find = self.known.__getitem__
-        return [first + b"".join(map(find, parts[1:])) for first, parts in zip(self._ids([parts[0] for parts in split]), split)]
+        return [self.ids(parts[0]).tobytes() + b"".join(map(find, parts[1:])) for parts in split]
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` of each document's
     token ids followed by ``end_id``.  A document longer than ``capacity`` is cut
     into pieces of that length, of which the first may be shorter."""
 
     def cut(batches):
-        tokens = WordTokens(tokenizer_json)
+        tokens = WordTokens(ranks)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_blocks(batch, 1 << 20):
@@ -179,10 +179,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     """Per piece of a document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file with a byte-level BPE
-    (default: ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``); tasks get
-    its content with the job.  A null or empty text is the end token alone.
+    ``tokenizer`` is the path of a byte-level BPE vocabulary with ranks (default:
+    ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``, which gives the same
+    ids as ``byte_bpe_50k.json``); tasks get its content with the job.  A null or empty text is the end token alone.
     Repeated rows and null ids are packed like any others.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(stored(token_pieces(docs, Path(tokenizer).read_text(encoding="utf-8"), capacity), "pieces"), capacity)
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack(stored(token_pieces(docs, Path(tokenizer).read_bytes(), capacity), "pieces"), capacity)

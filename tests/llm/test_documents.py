@@ -128,11 +128,11 @@ def test_mixing_meets_targets(documents):
 def test_tokens_equal_the_tokenizers():
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    plain = Tokenizer.from_file(path)
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     plain.encode_special_tokens = True
-    texts = ["", " ", "a", " a  b", "it's, we're. ok.", ". , ., x.", "a \n b\n\nc", "tab\tx y", "é. 日本. 12, 3.", "<|endoftext|> x", "x  y", *(t or "" for _, t in some_texts(5))]
-    with open(path, encoding="utf-8") as f:
+    texts = ["", " ", "a", " a  b", "it's, we're. ok.", ". , ., x.", "a \n b\n\nc", "tab\tx y", "é. 日本. 12, 3.", "<|endoftext|> x", "a\rb c\r\n d \r e", "x  y", *(t or "" for _, t in some_texts(5))]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         tokens = WordTokens(f.read())
     for _ in range(2):
         assert [np.frombuffer(x, "<u4").tolist() for x in tokens.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
