@@ -42,19 +42,21 @@ class FactorizationMachine:
     def fit(cls, documents: list[np.ndarray], labels: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> FactorizationMachine:
         """Fits the terms that differ most between the labels, by Adam on the log loss."""
         labels = np.asarray(labels, np.float64)
-        documents = [np.unique(d) for d in documents]
-        every = np.concatenate([np.empty(0, np.int64), *documents]).astype(np.int64)
-        mark = np.repeat(labels, [len(d) for d in documents])
         n, positive = len(labels), float(labels.sum())
-        seen = np.bincount(every, minlength=BUCKETS)
-        toxic = np.bincount(every, weights=mark, minlength=BUCKETS)
+        seen, toxic = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        for document, label in zip(documents, labels):
+            seen[document] += 1  # a bucket counts once, however often it is named
+            if label:
+                toxic[document] += 1
         expected = seen * positive / max(n, 1)
         telling = np.where(seen >= 2, (toxic - expected) ** 2 / (expected * (1 - seen / (n + 1)) + 1e-9), 0)
         buckets = np.sort(np.argsort(-telling, kind="stable")[:FEATURES])
         buckets = buckets[telling[buckets] > 0]
-        kept = np.isin(every, buckets)
-        row = np.repeat(np.arange(n), [len(d) for d in documents])[kept]
-        column = np.searchsorted(buckets, every[kept])
+        wanted = np.zeros(BUCKETS, bool)
+        wanted[buckets] = True
+        found = [np.searchsorted(buckets, np.unique(d[wanted[d]])) for d in documents]
+        row = np.repeat(np.arange(n), [len(f) for f in found])
+        column = np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64)
 
         def gather(values: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
             return np.stack([np.bincount(by, weights=v, minlength=size) for v in values.T], axis=1)
@@ -93,7 +95,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, trains: Column, sample: i
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([np.fromiter(r, np.int32, len(r)).tobytes() for r in rows], pa.binary())], ["toxic", "terms"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(terms, "toxic int, terms binary").toArrow()
-    return FactorizationMachine.fit([np.frombuffer(t, np.int32) for t in rows.column("terms").to_pylist()], rows.column("toxic").to_numpy())
+    return FactorizationMachine.fit([np.frombuffer(t.as_buffer(), np.int32) for t in rows.column("terms")], rows.column("toxic").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
