@@ -109,9 +109,12 @@ class ChangelogTable:
 
         ``reduce`` turns the rows read so far into the current state with the
         same columns (for example the newest value per key); its rows are
-        stored with ``part_col`` set to ``upto``.
+        stored with ``part_col`` set to ``upto``.  A committed snapshot is never
+        written again: a replayed batch that one covers already changes nothing.
         """
         from pyspark.sql import functions as F
 
+        if self._base.latest_version() >= upto:
+            return
         current = reduce(self.read().where(F.col(self.part_col) <= F.lit(upto)))
         self._base.write(current.withColumn(self.part_col, F.lit(upto).cast("bigint")), version=upto)

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attribly.operators import crm
 from attribly.plans.pipeline import ReportPipeline
@@ -85,3 +86,19 @@ def test_upsert_empties_a_month_that_lost_all_rows(spark, report):
     stored = read_report_table(spark, path)
     assert stored.where(F.col("date") == F.lit(gone)).count() == 0
     assert bag(stored.collect()) == bag(report.where(F.col("date") != F.lit(gone)).collect())
+
+
+def test_a_replayed_compaction_that_stops_loses_nothing(spark):
+    """A batch can be replayed after its compaction was committed; stopping it again must not touch the stored rows."""
+    from attribly.plans.store import ChangelogTable
+
+    table = ChangelogTable(spark, os.path.join(_folder(), "changes"), T.StructType([T.StructField("k", T.LongType())]), "batch_id")
+    for batch in (1, 2):
+        table.write_partition(spark.createDataFrame([(10 * batch + k, batch) for k in range(3)], "k long, batch_id long"))
+    table.compact(lambda rows: rows.select("k"), 2)
+
+    def stopped(rows):
+        return rows.select(F.when(F.col("k") > 0, F.raise_error(F.lit("stopped"))).cast("bigint").alias("k"))
+
+    table.compact(stopped, 2)
+    assert sorted(r.k for r in table.read().collect()) == [10, 11, 12, 20, 21, 22]
