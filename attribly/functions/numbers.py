@@ -29,11 +29,10 @@ def convert_to_euro(local_sum: Column, avg_rate: Column) -> Column:
     """``local_sum / avg_rate`` rounded half up to 9 decimals, or ``local_sum``
     when the group has no rate.
 
-    The operands are narrowed (the sum to 24 digits, the rate to 18, each with
-    9 decimals) so that Spark's decimal division keeps 14 fractional digits;
-    the final rounding to 9 decimals then matches rounding the exact quotient
-    except when digits 10 to 14 are exactly 49999.
+    Whole part and remainder are divided apart: the first is exact for sums of
+    any size, the second keeps 20 decimals before it is rounded.
     """
-    num = local_sum.cast("decimal(24,9)")
-    den = avg_rate.cast("decimal(18,9)")
-    return F.coalesce((num / den).cast(MEASURE_DDL), local_sum.cast(MEASURE_DDL))
+    num, den = local_sum.cast(MEASURE_DDL), avg_rate.cast("decimal(18,9)")
+    rest = (num % den).cast("decimal(18,9)")
+    whole = ((num - rest) / den).cast("decimal(28,0)")
+    return F.when(den.isNull(), num).otherwise((whole + (rest / den).cast("decimal(10,9)")).cast(MEASURE_DDL))

@@ -201,3 +201,12 @@ def test_resolution_keeps_business_totals_and_counts_funnel_once(spark, rows):
     for c in conflicting:
         want = sum(d or 0 for (s, c2, d, _) in rows if c2 == c and s == "OLD")
         assert sum(int(r["delivered"] or 0) for r in out if r["campaign"] == c) == want
+
+
+def test_conversion_of_very_large_sums_and_of_groups_without_a_rate(spark):
+    from attribly.functions.numbers import convert_to_euro
+
+    rows = [("12345678901234567890.120000000", "1.250000000"), ("-1.000000000", "3.000000000"), ("2.000000000", "3.000000000"), ("7000000000000000.5", None)]
+    df = spark.createDataFrame(rows, "local string, rate string")
+    got = [str(r[0]) for r in df.select(convert_to_euro(F.col("local").cast("decimal(38,9)"), F.col("rate").cast("decimal(18,9)"))).collect()]
+    assert got == ["9876543120987654312.096000000", "-0.333333333", "0.666666667", "7000000000000000.500000000"]
