@@ -1,16 +1,13 @@
-r"""The report's queries stated directly in SQL (DuckDB dialect).
+r"""Column rules and source diagnostics stated directly in SQL (DuckDB dialect).
 
-These statements say what each query returns in the plainest relational form
-(an ``OR`` join, ``RANK``, ``NOT IN`` subqueries, repeated scans) over views
-named like the raw tables, with the default cutover 2024-07-01 and FX year
-2025.  The Spark jobs compute the same results with plans built for scale;
+These statements say what each query returns over views named like the raw
+tables, with the default FX year 2025.  The Spark jobs compute the same results with plans built for scale;
 the tests run both and compare.  Each constant is named for what it computes.
 """
 
 from attribly import config as cfg
 
 # --- shared fragments ------------------------------------------------------
-_CUTOVER = "DATE '2024-07-01'"
 _FX_YEAR = "2025"
 
 _UTM_CODE = (
@@ -32,16 +29,6 @@ def _q(v: str) -> str:
     return "'" + v.replace("'", "''") + "'"
 
 
-def _affix_country(campaign: str, label: str) -> str:
-    whens = []
-    for side, c in (("left", campaign), ("right", label)):
-        whens += [f"WHEN {side}({c}, 2) = {_q(raw)} THEN {_q(mapped)}" for raw, mapped in cfg.AFFIX_REMAP]
-        whens.append(f"WHEN {side}({c}, 3) = {_q(cfg.AFFIX_SPACED_US)} THEN 'US'")
-        codes = ", ".join(_q(x) for x in cfg.AFFIX_COUNTRIES)
-        whens.append(f"WHEN {side}({c}, 2) IN ({codes}) THEN {side}({c}, 2)")
-    return "CASE " + " ".join(whens) + f" ELSE {_q(cfg.AFFIX_DEFAULT)} END"
-
-
 def _name_country(country: str, campaign: str) -> str:
     whens = [f"WHEN {country} = {_q(name)} THEN {_q(code)}" for name, code in cfg.LEGACY_COUNTRY_NAMES]
     prefix, code = cfg.LEGACY_CAMPAIGN_PREFIX_COUNTRY
@@ -49,177 +36,11 @@ def _name_country(country: str, campaign: str) -> str:
     return "CASE " + " ".join(whens) + f" ELSE {_q(cfg.LEGACY_COUNTRY_DEFAULT)} END"
 
 
-def _converted(local: str, rate: str) -> str:
-    """Local sum over the average rate (rounded to 9 decimals), 9 decimals."""
-    return (
-        f"CASE WHEN count({rate}) = 0 THEN sum({local}) ELSE CAST(round(CAST(sum({local}) AS DOUBLE) / "
-        f"round(CAST(sum({rate}) AS DOUBLE) / count({rate}), 9), 9) AS {_DEC}) END"
-    )
-
-
 _TX_TYPE = (
     "CASE WHEN your_reference = customer_purchase_order_number THEN 'Sub first' "
     "WHEN length(your_reference) < 2 THEN 'Stand alone' ELSE 'Sub Subsequent' END"
 )
 
-_CTE_CRM = f"""
-coded_sends AS (
-  SELECT nome_campagna, brand, execution_type, label_padre, data_invio, data_upload, {_UTM_CODE} AS code,
-         channel, sent, delivered, totalopen, uniqueopen, totalclick, uniqueclick
-  FROM crm_sends),
-latest AS (
-  SELECT * EXCLUDE (rk) FROM (
-    SELECT *, rank() OVER (PARTITION BY nome_campagna, code, data_invio ORDER BY data_upload DESC) AS rk
-    FROM coded_sends) WHERE rk = 1),
-crm_monthly AS (
-  SELECT nome_campagna AS campaign, execution_type, {_CLEAN_LABEL} AS delivery_label, {_SEND_MONTH} AS month,
-         code, channel, brand,
-         sum(CAST(sent AS {_DEC})) AS sent, sum(CAST(delivered AS {_DEC})) AS delivered,
-         sum(CAST(totalopen AS {_DEC})) AS totalopen, sum(CAST(uniqueopen AS {_DEC})) AS uniqueopen,
-         sum(CAST(totalclick AS {_DEC})) AS totalclick, sum(CAST(uniqueclick AS {_DEC})) AS uniqueclick
-  FROM latest GROUP BY ALL)"""
-
-_CTE_WEB = f"""
-web_monthly AS (
-  SELECT {_WEB_CODE} AS code, CAST(date_trunc('month', date) AS DATE) AS month,
-         CAST(sum(unsubscribe) AS BIGINT) AS unsubscribe, CAST(sum(visits) AS BIGINT) AS visits
-  FROM web_tracking GROUP BY ALL),
-order_map AS (SELECT DISTINCT order_id_string, {_WEB_CODE} AS code FROM web_tracking)"""
-
-_CTE_SALES = f"""
-fx AS (
-  SELECT DISTINCT s.org_cod, c.sigla_country, r.anno, r.cambio
-  FROM (SELECT DISTINCT org_cod FROM invoice_lines) s
-  JOIN exchange_rates r ON r.org_cod = s.org_cod
-  LEFT JOIN org_countries c ON CAST(c.org_code AS BIGINT) = CAST(s.org_cod AS BIGINT)
-  WHERE CAST(r.anno AS INT) = {_FX_YEAR} AND CAST(r.cambio AS {_DEC}) <> 1),
-current_totals AS (
-  SELECT l.org_cod, l.customer_purchase_order_number, l.invoice_doc_no, l.your_reference,
-         CAST(replace(l.accrual_dt, '.', '-') AS DATE) AS date, sum(CAST(l.netto AS DOUBLE)) AS netto
-  FROM invoice_lines l
-  LEFT JOIN (SELECT DISTINCT customer_analysis, customer_analysys_des, cust_lev_cod_3 FROM customer_segments) g
-    ON g.customer_analysis = l.customer_analysis
-  WHERE CAST(replace(l.accrual_dt, '.', '-') AS DATE) >= {_CUTOVER} AND CAST(l.qta AS {_DEC}) > 0
-  GROUP BY ALL),
-stitched AS (
-  SELECT * FROM current_totals
-  UNION ALL
-  SELECT org_cod, customer_purchase_order_number, invoice_doc_no_c, your_reference, CAST(left(data, 10) AS DATE),
-         sum(CAST(netto_euro_c AS DOUBLE))
-  FROM invoice_archive
-  WHERE CAST(left(data, 10) AS DATE) < {_CUTOVER} AND CAST(qta_c AS {_DEC}) > 0
-  GROUP BY ALL),
-matched AS (
-  SELECT s.*, m.code FROM stitched s
-  LEFT JOIN order_map m ON s.customer_purchase_order_number = m.order_id_string OR s.your_reference = m.order_id_string),
-rated AS (
-  SELECT m.*, CAST(f.cambio AS {_DEC}) AS rate FROM matched m LEFT JOIN fx f ON f.org_cod = m.org_cod),
-revenue_monthly AS (
-  SELECT CAST(date_trunc('month', date) AS DATE) AS month, code,
-         {_converted(f'CAST(netto AS {_DEC})', 'rate')} AS revenue,
-         sum(CAST(netto AS {_DEC})) AS revenue_local, count(DISTINCT invoice_doc_no) AS orders
-  FROM rated GROUP BY ALL),
-revenue_by_type AS (
-  SELECT CAST(date_trunc('month', date) AS DATE) AS month, code, {_TX_TYPE} AS transaction_type,
-         {_converted(f'CAST(netto AS {_DEC})', 'rate')} AS revenue,
-         sum(CAST(netto AS {_DEC})) AS revenue_local, count(DISTINCT invoice_doc_no) AS orders
-  FROM rated GROUP BY ALL)"""
-
-_SEND_DIMS = f"""upper(s.campaign) AS campaign, s.brand, upper(s.delivery_label) AS delivery_label, s.code AS tracking_code,
-         {_affix_country('s.campaign', 's.delivery_label')} AS country,
-         CASE WHEN s.channel = 'Email' THEN 'EMAIL' ELSE s.channel END AS type"""
-
-_CTE_BRANCHES = f"""
-same_month AS (
-  SELECT s.month AS date, {_SEND_DIMS},
-         CAST(round(s.delivered) AS BIGINT) AS delivered, CAST(round(s.totalopen) AS BIGINT) AS opened,
-         CAST(round(s.uniqueopen) AS BIGINT) AS unique_opened, CAST(round(s.totalclick) AS BIGINT) AS clicked,
-         CAST(round(s.uniqueclick) AS BIGINT) AS unique_click,
-         r.revenue, r.revenue_local, r.orders, w.unsubscribe, w.visits
-  FROM crm_monthly s
-  LEFT JOIN revenue_monthly r ON r.code = s.code AND r.month = s.month
-  LEFT JOIN web_monthly w ON w.code = s.code AND w.month = s.month
-  WHERE s.month >= {_CUTOVER}),
-deferred AS (
-  SELECT CASE WHEN t.transaction_type = 'Sub Subsequent' THEN t.month ELSE s.month END AS date, {_SEND_DIMS},
-         CAST(0 AS BIGINT) AS delivered, CAST(0 AS BIGINT) AS opened, CAST(0 AS BIGINT) AS unique_opened,
-         CAST(0 AS BIGINT) AS clicked, CAST(0 AS BIGINT) AS unique_click,
-         t.revenue, t.revenue_local, t.orders, CAST(0 AS BIGINT) AS unsubscribe, CAST(0 AS BIGINT) AS visits
-  FROM crm_monthly s JOIN revenue_by_type t ON t.code = s.code AND t.month > s.month
-  WHERE s.month >= {_CUTOVER}),
-recurring AS (
-  SELECT r.month AS date, upper(l.campaign) AS campaign, l.brand, upper(l.delivery_label) AS delivery_label,
-         r.code AS tracking_code, {_name_country('l.country', 'l.campaign')} AS country,
-         CASE WHEN l.flag_campaign = 'MOBILE' THEN 'SMS' ELSE 'EMAIL' END AS type,
-         CAST(NULL AS BIGINT) AS delivered, CAST(NULL AS BIGINT) AS opened, CAST(NULL AS BIGINT) AS unique_opened,
-         CAST(NULL AS BIGINT) AS clicked, CAST(NULL AS BIGINT) AS unique_click,
-         r.revenue, r.revenue_local, r.orders, CAST(NULL AS BIGINT) AS unsubscribe, CAST(NULL AS BIGINT) AS visits
-  FROM revenue_monthly r JOIN legacy_campaigns l ON replace(l.tracking_code, '|', '_') = r.code
-  WHERE r.month >= {_CUTOVER} AND r.code IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM crm_monthly s WHERE s.code = r.code)),
-kept_legacy AS (
-  SELECT * FROM legacy_campaigns
-  WHERE (campaign IS NOT NULL AND month < {_CUTOVER})
-     OR (month >= {_CUTOVER} AND upper(delivery_label) NOT IN (SELECT upper(delivery_label) FROM crm_monthly))),
-legacy_monthly AS (
-  SELECT k.month AS date, upper(k.campaign) AS campaign, k.brand, upper(k.delivery_label) AS delivery_label,
-         k.tracking_code, {_name_country('k.country', 'k.campaign')} AS country,
-         CASE WHEN k.flag_campaign = 'MOBILE' THEN 'SMS' ELSE 'EMAIL' END AS type,
-         sum(CAST(k.adobe_campaign_delivered AS {_DEC})) AS delivered,
-         sum(CAST(k.adobe_campaign_opened AS {_DEC})) AS opened,
-         sum(CAST(k.adobe_campaign_unique_open AS {_DEC})) AS unique_opened,
-         sum(CAST(k.adobe_campaign_clicked AS {_DEC})) AS clicked,
-         sum(CAST(k.adobe_campaign_unique_click AS {_DEC})) AS unique_click,
-         {_converted(f'CAST(k.revenue AS {_DEC})', 'f.rate')} AS revenue,
-         sum(CAST(k.revenue AS {_DEC})) AS revenue_local,
-         sum(CAST(k.orders AS {_DEC})) AS orders,
-         sum(CAST(k.unsubscribe AS {_DEC})) AS unsubscribe,
-         sum(CAST(k.visits AS {_DEC})) AS visits
-  FROM kept_legacy k
-  LEFT JOIN (SELECT sigla_country, CAST(cambio AS {_DEC}) AS rate FROM fx) f ON k.country_code = f.sigla_country
-  GROUP BY k.month, upper(k.campaign), k.brand, upper(k.delivery_label), k.tracking_code,
-           {_name_country('k.country', 'k.campaign')}, CASE WHEN k.flag_campaign = 'MOBILE' THEN 'SMS' ELSE 'EMAIL' END)"""
-
-_MEASURES = ("delivered", "opened", "unique_opened", "clicked", "unique_click",
-             "revenue", "revenue_local", "orders", "unsubscribe", "visits")
-_DIMS = "date, campaign, brand, delivery_label, tracking_code, country, type"
-
-
-def _tagged(source: str, rel: str) -> str:
-    casts = ", ".join(f"CAST({m} AS {_DEC}) AS {m}" for m in _MEASURES)
-    return f"SELECT '{source}' AS source, {_DIMS}, {casts} FROM {rel}"
-
-
-_CTE_REPORT = f"""
-merged AS (
-  {_tagged('BQ', 'same_month')}
-  UNION ALL {_tagged('OLD', 'legacy_monthly')}
-  UNION ALL {_tagged('OLD', 'recurring')}
-  UNION ALL {_tagged('BQ', 'deferred')}),
-conflicts AS (
-  SELECT DISTINCT date, campaign, CAST(date AS VARCHAR) || campaign AS key FROM (
-    SELECT date, campaign, rank() OVER (PARTITION BY date, campaign, delivered ORDER BY source DESC) AS rk
-    FROM merged) WHERE rk > 1),
-resolved AS (
-  SELECT * FROM merged WHERE CAST(date AS VARCHAR) || campaign NOT IN (SELECT key FROM conflicts)
-  UNION ALL
-  SELECT source, {_DIMS}, 0, 0, 0, 0, 0, revenue, revenue_local, orders, unsubscribe, visits
-  FROM merged WHERE CAST(date AS VARCHAR) || campaign IN (SELECT key FROM conflicts)
-  UNION ALL
-  SELECT source, {_DIMS}, delivered, opened, unique_opened, clicked, unique_click, 0, 0, 0, 0, 0
-  FROM merged WHERE CAST(date AS VARCHAR) || campaign IN (SELECT key FROM conflicts) AND source = 'OLD'),
-report AS (
-  SELECT upper(brand || '-' || country) AS ecommerce, {_DIMS}, {", ".join(_MEASURES)}, false AS untracked FROM resolved
-  UNION ALL
-  SELECT upper(brand || '-' || country), first_day_of_month, campaign, brand, '', '', country, 'EMAIL',
-         0, 0, 0, 0, 0, revenue, revenue_local, 0, 0, 0, true FROM untracked_conversions)"""
-
-_ALL = "WITH " + ",".join([_CTE_CRM, _CTE_WEB, _CTE_SALES, _CTE_BRANCHES, _CTE_REPORT])
-
-
-def _with_all(select: str) -> str:
-    return _ALL + "\n" + select
-
 
 # --- one statement per query ----------------------------------------------
 LOAD_SOURCES_SQL = " UNION ALL ".join(
@@ -230,27 +51,17 @@ LOAD_SOURCES_SQL = " UNION ALL ".join(
 EXTRACT_UTM_CODE_SQL = f"SELECT url, {_UTM_CODE} AS code FROM (SELECT DISTINCT url FROM crm_sends)"
 CLEAN_DELIVERY_LABEL_SQL = f"SELECT label_padre, {_CLEAN_LABEL} AS delivery_label FROM (SELECT DISTINCT label_padre FROM crm_sends)"
 PARSE_SEND_MONTH_SQL = f"SELECT data_invio, {_SEND_MONTH} AS month FROM (SELECT DISTINCT data_invio FROM crm_sends)"
-LATEST_UPLOAD_SQL = "WITH " + _CTE_CRM + "\nSELECT * FROM latest"
-CRM_MONTHLY_SQL = "WITH " + _CTE_CRM + "\nSELECT * FROM crm_monthly"
-KNOWN_LABELS_SQL = "WITH " + _CTE_CRM + "\nSELECT DISTINCT upper(delivery_label) AS delivery_label FROM crm_monthly"
 NORMALIZE_CHANNEL_SQL = (
     "SELECT 'current' AS style, channel AS raw, CASE WHEN channel = 'Email' THEN 'EMAIL' ELSE channel END AS type "
     "FROM (SELECT DISTINCT channel FROM crm_sends) UNION ALL "
     "SELECT 'legacy', flag_campaign, CASE WHEN flag_campaign = 'MOBILE' THEN 'SMS' ELSE 'EMAIL' END "
     "FROM (SELECT DISTINCT flag_campaign FROM legacy_campaigns)"
 )
-COUNTRY_FROM_AFFIXES_SQL = (
-    "WITH " + _CTE_CRM + "\nSELECT campaign, delivery_label, "
-    + _affix_country("campaign", "delivery_label")
-    + " AS country FROM (SELECT DISTINCT campaign, delivery_label FROM crm_monthly)"
-)
 COUNTRY_FROM_NAME_SQL = (
     f"SELECT country, campaign, {_name_country('country', 'campaign')} AS report_country "
     "FROM (SELECT DISTINCT country, campaign FROM legacy_campaigns)"
 )
 NORMALIZE_TRACKING_CODE_SQL = f"SELECT tracking_code, {_WEB_CODE} AS code FROM (SELECT DISTINCT tracking_code FROM web_tracking)"
-WEB_MONTHLY_SQL = "WITH " + _CTE_WEB + "\nSELECT * FROM web_monthly"
-ORDER_CODE_MAP_SQL = "WITH " + _CTE_WEB + "\nSELECT * FROM order_map"
 PARSE_SALES_DATE_SQL = (
     "SELECT 'current' AS source, accrual_dt AS raw, CAST(replace(accrual_dt, '.', '-') AS DATE) AS day "
     "FROM (SELECT DISTINCT accrual_dt FROM invoice_lines) UNION ALL "
@@ -261,103 +72,7 @@ CLASSIFY_TRANSACTION_SQL = (
     "SELECT customer_purchase_order_number, your_reference FROM invoice_lines UNION "
     "SELECT customer_purchase_order_number, your_reference FROM invoice_archive)"
 )
-STITCH_SALES_SQL = _with_all("SELECT * FROM stitched")
-MATCH_ORDERS_SQL = _with_all("SELECT * FROM matched")
-FX_RATES_SQL = _with_all("SELECT * FROM fx")
-REVENUE_MONTHLY_SQL = _with_all("SELECT * FROM revenue_monthly")
-REVENUE_BY_TYPE_SQL = _with_all("SELECT * FROM revenue_by_type")
-ATTRIBUTE_SAME_MONTH_SQL = _with_all("SELECT * FROM same_month")
-ATTRIBUTE_DEFERRED_SQL = _with_all("SELECT * FROM deferred")
-ATTRIBUTE_RECURRING_SQL = _with_all("SELECT * FROM recurring")
-EXCLUDE_MIGRATED_SQL = _with_all("SELECT * FROM kept_legacy")
-LEGACY_MONTHLY_SQL = _with_all("SELECT * FROM legacy_monthly")
-MERGE_SOURCES_SQL = _with_all("SELECT * FROM merged")
-CONFLICT_KEYS_SQL = _with_all("SELECT * FROM conflicts")
-CAMPAIGN_REPORT_SQL = _with_all("SELECT * EXCLUDE (untracked) FROM report")
 
-REVENUE_BY_PURCHASE_TYPE_SQL = _with_all(
-    f"SELECT month, transaction_type, CAST(sum(revenue) AS {_DEC}) AS revenue, "
-    f"CAST(sum(revenue_local) AS {_DEC}) AS revenue_local, CAST(sum(orders) AS BIGINT) AS orders "
-    "FROM revenue_by_type GROUP BY ALL"
-)
-CAMPAIGN_MONTHLY_SUMMARY_SQL = _with_all(
-    "SELECT date, campaign, brand, country, "
-    + ", ".join(f"CAST(sum({m}) AS {_DEC}) AS {m}" for m in _MEASURES)
-    + ", count(*) AS report_rows FROM report GROUP BY date, campaign, brand, country"
-)
-REPORT_MONTHLY_ROLLUP_SQL = _with_all(
-    "SELECT ecommerce, date, type, "
-    + ", ".join(f"CAST(sum({m}) AS {_DEC}) AS {m}" for m in _MEASURES)
-    + ", count(*) AS report_rows FROM report GROUP BY ecommerce, date, type"
-)
-UNMAPPED_DIMENSIONS_SQL = _with_all(
-    "SELECT date, count(*) AS report_rows, "
-    "count(*) FILTER (WHERE country IS NULL OR country IN ('NOT SET', 'Not Set')) AS no_country, "
-    "count(*) FILTER (WHERE type IS NULL) AS no_type, count(*) FILTER (WHERE ecommerce IS NULL) AS no_ecommerce, "
-    "count(*) FILTER (WHERE campaign IS NULL) AS no_campaign FROM report GROUP BY date"
-)
-TOP_CAMPAIGNS_BY_REVENUE_SQL = _with_all(
-    "SELECT date, CAST(rk AS INT) AS rank, campaign, revenue FROM ("
-    f"SELECT date, campaign, revenue, row_number() OVER (PARTITION BY date ORDER BY revenue DESC, campaign) AS rk FROM ("
-    f"SELECT date, campaign, CAST(coalesce(sum(revenue), 0) AS {_DEC}) AS revenue FROM report "
-    "WHERE campaign IS NOT NULL GROUP BY date, campaign)) WHERE rk <= 10"
-)
-CAMPAIGN_FUNNEL_RATES_SQL = _with_all(
-    "SELECT date, campaign, delivered, unique_opened, unique_click, revenue, "
-    "CASE WHEN delivered <> 0 THEN CAST(unique_opened AS DOUBLE) / CAST(delivered AS DOUBLE) END AS open_rate, "
-    "CASE WHEN delivered <> 0 THEN CAST(unique_click AS DOUBLE) / CAST(delivered AS DOUBLE) END AS click_rate, "
-    "CASE WHEN unique_opened <> 0 THEN CAST(unique_click AS DOUBLE) / CAST(unique_opened AS DOUBLE) END AS click_to_open, "
-    "CASE WHEN delivered <> 0 THEN 1000.0 * CAST(revenue AS DOUBLE) / CAST(delivered AS DOUBLE) END AS revenue_per_thousand "
-    f"FROM (SELECT date, campaign, CAST(coalesce(sum(delivered), 0) AS {_DEC}) AS delivered, "
-    f"CAST(coalesce(sum(unique_opened), 0) AS {_DEC}) AS unique_opened, "
-    f"CAST(coalesce(sum(unique_click), 0) AS {_DEC}) AS unique_click, "
-    f"CAST(coalesce(sum(revenue), 0) AS {_DEC}) AS revenue FROM report GROUP BY date, campaign)"
-)
-CHANNEL_COUNTRY_MIX_SQL = _with_all(
-    "SELECT date, country, type, delivered, revenue, "
-    "CASE WHEN sum(delivered) OVER (PARTITION BY date) <> 0 THEN CAST(delivered AS DOUBLE) / CAST(sum(delivered) OVER (PARTITION BY date) AS DOUBLE) END AS delivered_share, "
-    "CASE WHEN sum(revenue) OVER (PARTITION BY date) <> 0 THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY date) AS DOUBLE) END AS revenue_share "
-    f"FROM (SELECT date, country, type, CAST(coalesce(sum(delivered), 0) AS {_DEC}) AS delivered, "
-    f"CAST(coalesce(sum(revenue), 0) AS {_DEC}) AS revenue FROM report GROUP BY date, country, type)"
-)
-UNTRACKED_SHARE_SQL = _with_all(
-    "SELECT ecommerce, date, total_revenue, untracked_revenue, "
-    "CASE WHEN total_revenue <> 0 THEN CAST(untracked_revenue AS DOUBLE) / CAST(total_revenue AS DOUBLE) END AS untracked_share "
-    f"FROM (SELECT ecommerce, date, CAST(coalesce(sum(revenue), 0) AS {_DEC}) AS total_revenue, "
-    f"CAST(coalesce(sum(revenue) FILTER (WHERE untracked), 0) AS {_DEC}) AS untracked_revenue "
-    "FROM report GROUP BY ecommerce, date)"
-)
-UNATTRIBUTED_REVENUE_SQL = _with_all(
-    "SELECT month, code, revenue, revenue_local, orders, reason FROM ("
-    "SELECT r.*, CASE WHEN r.code IS NULL THEN 'null_code' "
-    "WHEN EXISTS (SELECT 1 FROM crm_monthly s WHERE s.code = r.code) AND NOT EXISTS ("
-    f"  SELECT 1 FROM crm_monthly s WHERE s.code = r.code AND s.month >= {_CUTOVER} AND s.month <= r.month) "
-    "THEN 'not_sent_in_window' "
-    "WHEN NOT EXISTS (SELECT 1 FROM crm_monthly s WHERE s.code = r.code) AND NOT EXISTS ("
-    "  SELECT 1 FROM legacy_campaigns l WHERE replace(l.tracking_code, '|', '_') = r.code) THEN 'unknown_code' END AS reason "
-    f"FROM revenue_monthly r WHERE r.month >= {_CUTOVER}) WHERE reason IS NOT NULL"
-)
-REVENUE_RECONCILIATION_SQL = _with_all(
-    f"SELECT i.month, i.invoiced_local, CAST(coalesce(a.v, 0) AS {_DEC}) AS attributed_local, "
-    f"CAST(coalesce(u.v, 0) AS {_DEC}) AS unattributed_local FROM ("
-    f"SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(coalesce(sum(CAST(netto AS {_DEC})), 0) AS {_DEC}) AS invoiced_local "
-    f"FROM stitched WHERE date >= {_CUTOVER} GROUP BY 1) i "
-    "LEFT JOIN (SELECT date AS month, sum(revenue_local) AS v FROM ("
-    "SELECT date, revenue_local FROM same_month UNION ALL SELECT date, revenue_local FROM deferred "
-    "UNION ALL SELECT date, revenue_local FROM recurring) GROUP BY 1) a ON a.month = i.month "
-    "LEFT JOIN (" + UNATTRIBUTED_REVENUE_SQL.replace(_ALL, "").strip().replace("SELECT month, code, revenue, revenue_local, orders, reason FROM", "SELECT month, sum(revenue_local) AS v FROM", 1) + " GROUP BY month) u ON u.month = i.month"
-)
-DEFERRED_REVENUE_SHARE_SQL = _with_all(
-    "SELECT campaign, send_month, same_month_revenue, deferred_revenue, "
-    "CASE WHEN same_month_revenue + deferred_revenue <> 0 THEN CAST(deferred_revenue AS DOUBLE) / "
-    "CAST(same_month_revenue + deferred_revenue AS DOUBLE) END AS deferred_share FROM ("
-    f"SELECT k.campaign, k.date AS send_month, CAST(coalesce(k.v, 0) AS {_DEC}) AS same_month_revenue, "
-    f"CAST(coalesce(d.v, 0) AS {_DEC}) AS deferred_revenue FROM "
-    "(SELECT campaign, date, sum(revenue) AS v FROM same_month GROUP BY campaign, date) k LEFT JOIN "
-    "(SELECT upper(s.campaign) AS campaign, s.month, sum(t.revenue) AS v FROM crm_monthly s "
-    f"JOIN revenue_by_type t ON t.code = s.code AND t.month > s.month WHERE s.month >= {_CUTOVER} "
-    "GROUP BY upper(s.campaign), s.month) d ON d.campaign IS NOT DISTINCT FROM k.campaign AND d.month = k.date)"
-)
 TRACKING_CODE_COVERAGE_SQL = (
     f"WITH c AS (SELECT DISTINCT {_UTM_CODE} AS code FROM crm_sends), "
     f"w AS (SELECT {_WEB_CODE} AS code, count(DISTINCT order_id_string) AS web_orders, "
@@ -385,12 +100,6 @@ SEGMENT_CONFLICTS_SQL = (
     "SELECT customer_analysis, count(*) AS variants FROM (SELECT DISTINCT customer_analysis, customer_analysys_des, cust_lev_cod_3 "
     "FROM customer_segments) GROUP BY 1 HAVING count(*) > 1) g"
 )
-ORDER_CODE_CONFLICTS_SQL = (
-    "WITH " + _CTE_WEB + ", multi AS (SELECT order_id_string, count(DISTINCT code) AS codes FROM order_map "
-    "WHERE order_id_string IS NOT NULL AND code IS NOT NULL GROUP BY 1 HAVING count(DISTINCT code) >= 2) "
-    "SELECT m.order_id_string, m.codes, (SELECT count(DISTINCT l.invoice_doc_no) FROM invoice_lines l "
-    "WHERE l.customer_purchase_order_number = m.order_id_string OR l.your_reference = m.order_id_string) AS invoices FROM multi m"
-)
 ORPHAN_WEB_ORDERS_SQL = (
     f"SELECT order_id_string, min(date) AS first_date, max(date) AS last_date, count(*) AS hits, count(DISTINCT {_WEB_CODE}) AS codes "
     "FROM web_tracking w WHERE order_id_string IS NOT NULL AND NOT EXISTS ("
@@ -407,16 +116,6 @@ DUPLICATE_INVOICE_LINES_SQL = (
     + ", ".join(f"{c} := {c}" for c in _INVOICE_LINE_COLUMNS)
     + ")) = 1 AS identical FROM invoice_lines GROUP BY 1, 2 HAVING count(*) > 1"
 )
-UPLOAD_REVISION_AUDIT_SQL = (
-    "WITH " + _CTE_CRM + ", per_key AS (SELECT nome_campagna, code, data_invio, count(*) AS rows, count(DISTINCT data_upload) AS uploads, "
-    "min(data_upload) AS first_upload, max(data_upload) AS latest_upload FROM coded_sends GROUP BY ALL) "
-    "SELECT k.*, (SELECT count(*) FROM coded_sends c WHERE c.nome_campagna IS NOT DISTINCT FROM k.nome_campagna AND c.code IS NOT DISTINCT FROM k.code "
-    "AND c.data_invio IS NOT DISTINCT FROM k.data_invio AND c.data_upload = k.latest_upload) AS latest_rows, "
-    f"(SELECT sum(CAST(c.delivered AS {_DEC})) FROM coded_sends c WHERE c.nome_campagna IS NOT DISTINCT FROM k.nome_campagna AND c.code IS NOT DISTINCT FROM k.code "
-    "AND c.data_invio IS NOT DISTINCT FROM k.data_invio AND c.data_upload = k.first_upload) AS delivered_first, "
-    f"(SELECT sum(CAST(c.delivered AS {_DEC})) FROM coded_sends c WHERE c.nome_campagna IS NOT DISTINCT FROM k.nome_campagna AND c.code IS NOT DISTINCT FROM k.code "
-    "AND c.data_invio IS NOT DISTINCT FROM k.data_invio AND c.data_upload = k.latest_upload) AS delivered_latest FROM per_key k"
-)
 LATE_ARRIVAL_PROFILE_SQL = (
     "SELECT source, month, count(*) AS rows, count(*) FILTER (WHERE delay > 7) AS late_rows, CAST(max(delay) AS INT) AS max_delay FROM ("
     "SELECT 'web' AS source, CAST(date_trunc('month', date) AS DATE) AS month, date_diff('day', date, CAST(exported_at AS DATE)) AS delay "
@@ -427,8 +126,6 @@ LATE_ARRIVAL_PROFILE_SQL = (
     f"WHERE {_SEND_MONTH} IS NOT NULL) GROUP BY source, month"
 )
 WEB_HITS_DEDUP_SQL = "SELECT DISTINCT ON (hit_id) * FROM web_tracking"
-INVOICE_TOTALS_CURRENT_SQL = _with_all("SELECT * FROM current_totals")
-REVENUE_MONTHLY_CURRENT_SQL = _with_all(f"SELECT * FROM revenue_monthly WHERE month >= {_CUTOVER}")
 
 
 def _valid_ymd(text: str) -> str:

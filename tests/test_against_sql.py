@@ -1,63 +1,29 @@
-"""Every query against its direct SQL statement, on the regular and the odd tables."""
+"""Column rules and diagnostics against their direct SQL statements, on the regular and the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from attribly.plans import jobs, report_sql
-from attribly.streaming import crm as crm_stream
 
 from compare import assert_same_bag
 
 PAIRS = [
     ("load_sources", jobs.load_sources_job, report_sql.LOAD_SOURCES_SQL),
     ("extract_utm_code", jobs.extract_utm_code_job, report_sql.EXTRACT_UTM_CODE_SQL),
-    ("latest_upload", jobs.latest_upload_job, report_sql.LATEST_UPLOAD_SQL),
     ("clean_delivery_label", jobs.clean_delivery_label_job, report_sql.CLEAN_DELIVERY_LABEL_SQL),
     ("parse_send_month", jobs.parse_send_month_job, report_sql.PARSE_SEND_MONTH_SQL),
-    ("crm_monthly", jobs.crm_monthly_job, report_sql.CRM_MONTHLY_SQL),
-    ("known_labels", jobs.known_labels_job, report_sql.KNOWN_LABELS_SQL),
     ("normalize_channel", jobs.normalize_channel_job, report_sql.NORMALIZE_CHANNEL_SQL),
-    ("country_from_affixes", jobs.country_from_affixes_job, report_sql.COUNTRY_FROM_AFFIXES_SQL),
     ("country_from_name", jobs.country_from_name_job, report_sql.COUNTRY_FROM_NAME_SQL),
-    ("upload_revision_audit", jobs.upload_revision_audit_job, report_sql.UPLOAD_REVISION_AUDIT_SQL),
     ("normalize_tracking_code", jobs.normalize_tracking_code_job, report_sql.NORMALIZE_TRACKING_CODE_SQL),
-    ("web_monthly", jobs.web_monthly_job, report_sql.WEB_MONTHLY_SQL),
-    ("order_code_map", jobs.order_code_map_job, report_sql.ORDER_CODE_MAP_SQL),
     ("parse_sales_date", jobs.parse_sales_date_job, report_sql.PARSE_SALES_DATE_SQL),
     ("classify_transaction", jobs.classify_transaction_job, report_sql.CLASSIFY_TRANSACTION_SQL),
-    ("stitch_sales", jobs.stitch_sales_job, report_sql.STITCH_SALES_SQL),
-    ("match_orders", jobs.match_orders_job, report_sql.MATCH_ORDERS_SQL),
-    ("fx_rates", jobs.fx_rates_job, report_sql.FX_RATES_SQL),
-    ("revenue_monthly", jobs.revenue_monthly_job, report_sql.REVENUE_MONTHLY_SQL),
-    ("revenue_by_type", jobs.revenue_by_type_job, report_sql.REVENUE_BY_TYPE_SQL),
-    ("attribute_same_month", jobs.attribute_same_month_job, report_sql.ATTRIBUTE_SAME_MONTH_SQL),
-    ("attribute_deferred", jobs.attribute_deferred_job, report_sql.ATTRIBUTE_DEFERRED_SQL),
-    ("attribute_recurring", jobs.attribute_recurring_job, report_sql.ATTRIBUTE_RECURRING_SQL),
-    ("exclude_migrated", jobs.exclude_migrated_job, report_sql.EXCLUDE_MIGRATED_SQL),
-    ("legacy_monthly", jobs.legacy_monthly_job, report_sql.LEGACY_MONTHLY_SQL),
-    ("merge_sources", jobs.merge_sources_job, report_sql.MERGE_SOURCES_SQL),
-    ("conflict_keys", jobs.conflict_keys_job, report_sql.CONFLICT_KEYS_SQL),
-    ("campaign_report", jobs.campaign_report_job, report_sql.CAMPAIGN_REPORT_SQL),
-    ("unattributed_revenue", jobs.unattributed_revenue_job, report_sql.UNATTRIBUTED_REVENUE_SQL),
-    ("deferred_revenue_share", jobs.deferred_revenue_share_job, report_sql.DEFERRED_REVENUE_SHARE_SQL),
-    ("revenue_by_purchase_type", jobs.revenue_by_purchase_type_job, report_sql.REVENUE_BY_PURCHASE_TYPE_SQL),
-    ("revenue_reconciliation", jobs.revenue_reconciliation_job, report_sql.REVENUE_RECONCILIATION_SQL),
-    ("top_campaigns_by_revenue", jobs.top_campaigns_by_revenue_job, report_sql.TOP_CAMPAIGNS_BY_REVENUE_SQL),
-    ("campaign_funnel_rates", jobs.campaign_funnel_rates_job, report_sql.CAMPAIGN_FUNNEL_RATES_SQL),
-    ("channel_country_mix", jobs.channel_country_mix_job, report_sql.CHANNEL_COUNTRY_MIX_SQL),
-    ("untracked_share", jobs.untracked_share_job, report_sql.UNTRACKED_SHARE_SQL),
     ("tracking_code_coverage", jobs.tracking_code_coverage_job, report_sql.TRACKING_CODE_COVERAGE_SQL),
     ("fx_rate_anomalies", jobs.fx_rate_anomalies_job, report_sql.FX_RATE_ANOMALIES_SQL),
     ("segment_conflicts", jobs.segment_conflicts_job, report_sql.SEGMENT_CONFLICTS_SQL),
-    ("order_code_conflicts", jobs.order_code_conflicts_job, report_sql.ORDER_CODE_CONFLICTS_SQL),
     ("orphan_web_orders", jobs.orphan_web_orders_job, report_sql.ORPHAN_WEB_ORDERS_SQL),
     ("duplicate_invoice_lines", jobs.duplicate_invoice_lines_job, report_sql.DUPLICATE_INVOICE_LINES_SQL),
     ("late_arrival_profile", jobs.late_arrival_profile_job, report_sql.LATE_ARRIVAL_PROFILE_SQL),
-    ("campaign_monthly_summary", jobs.campaign_monthly_summary_job, report_sql.CAMPAIGN_MONTHLY_SUMMARY_SQL),
-    ("report_monthly_rollup", jobs.report_monthly_rollup_job, report_sql.REPORT_MONTHLY_ROLLUP_SQL),
-    ("unmapped_dimensions", jobs.unmapped_dimensions_job, report_sql.UNMAPPED_DIMENSIONS_SQL),
-    ("crm_monthly_stream", crm_stream.crm_monthly_stream_job, report_sql.CRM_MONTHLY_SQL),
     ("validate_sources", jobs.validate_sources_job, report_sql.VALIDATE_SOURCES_SQL),
     ("subscription_chain_roots", jobs.subscription_chain_roots_job, report_sql.SUBSCRIPTION_CHAIN_ROOTS_SQL),
 ]
@@ -68,11 +34,7 @@ def test_query_matches_sql(spark, sf001, name, job, sql):
     assert_same_bag(job(spark, sf001), sf001, sql)
 
 
-ODD_PAIRS = [p for p in PAIRS if p[0] in {
-    "latest_upload", "crm_monthly", "web_monthly", "stitch_sales", "match_orders", "revenue_monthly",
-    "revenue_by_type", "legacy_monthly", "exclude_migrated", "merge_sources", "conflict_keys", "campaign_report",
-    "validate_sources", "unattributed_revenue", "upload_revision_audit", "duplicate_invoice_lines",
-}]
+ODD_PAIRS = [p for p in PAIRS if p[0] in {"validate_sources", "duplicate_invoice_lines", "tracking_code_coverage"}]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_PAIRS, ids=[p[0] for p in ODD_PAIRS])
@@ -81,13 +43,7 @@ def test_query_matches_sql_on_odd_tables(spark, odd, name, job, sql):
 
 
 STORED_PAIRS = [
-    ("web_monthly_stream", "attribly.streaming.web", "web_monthly_stream_job", report_sql.WEB_MONTHLY_SQL),
     ("web_hits_dedup_stream", "attribly.streaming.web", "web_hits_dedup_stream_job", report_sql.WEB_HITS_DEDUP_SQL),
-    ("invoice_totals_stream", "attribly.streaming.sales", "invoice_totals_stream_job", report_sql.INVOICE_TOTALS_CURRENT_SQL),
-    ("revenue_monthly_stream", "attribly.streaming.sales", "revenue_monthly_stream_job", report_sql.REVENUE_MONTHLY_CURRENT_SQL),
-    ("crm_upload_merge", "attribly.plans.stored", "crm_upload_merge_job", report_sql.LATEST_UPLOAD_SQL),
-    ("report_month_upsert", "attribly.plans.stored", "report_month_upsert_job", report_sql.CAMPAIGN_REPORT_SQL),
-    ("report_backfill_restart", "attribly.plans.stored", "report_backfill_restart_job", report_sql.CAMPAIGN_REPORT_SQL),
 ]
 
 

@@ -67,3 +67,13 @@ def test_crm_monthly_stream_retracts_older_uploads_in_any_arrival_order(spark, s
     got = crm_monthly_stream(spark, inbox, max_files_per_trigger=1, compact_every=2).collect()
     want = crm.crm_monthly(crm.latest_upload(sends)).collect()
     assert bag(got) == bag(want)
+
+
+def test_streamed_revenue_and_totals_equal_the_batch_results(spark, sf0001):
+    from attribly.plans import jobs
+    from attribly.streaming.sales import revenue_monthly_stream_job
+
+    batch = jobs.revenue_monthly_job(spark, sf0001).where("month >= '2024-07-01'")
+    stream = revenue_monthly_stream_job(spark, sf0001).select(batch.columns)
+    assert batch.count() > 0
+    assert batch.exceptAll(stream).count() == 0 and stream.exceptAll(batch).count() == 0
