@@ -25,9 +25,9 @@ def distinct_estimate(col: str, lg_k: int = DEFAULT_LG_K) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
 
 
-def approx_orders_monthly(rated: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+def approx_orders_monthly(matched: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct invoices per month and code (the revenue groups)."""
-    return rated.groupBy(month_of_date("date").alias("month"), "code").agg(
+    return matched.groupBy(month_of_date("date").alias("month"), "code").agg(
         distinct_estimate("invoice_doc_no", lg_k).alias("orders_estimate")
     )
 

@@ -73,7 +73,8 @@ def subscription_chain_roots(
 ) -> DataFrame:
     """Per order: the root (smallest order number) of its chain and the chain size."""
     nodes, edges = order_links(invoice_lines, invoice_archive)
-    roots = connected_roots(nodes, edges, cut_lineage)
+    # Every round reads the links, so they are written once.
+    roots = connected_roots(nodes, cut_lineage(edges), cut_lineage)
     sizes = roots.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return roots.join(sizes, "label").select(
         F.col("node").alias("order_number"),

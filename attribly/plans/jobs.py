@@ -327,7 +327,7 @@ def country_inference_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_orders_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from attribly.operators.approx import approx_orders_monthly
 
-    return approx_orders_monthly(_single(spark, source_dir).rated_sales)
+    return approx_orders_monthly(_single(spark, source_dir).match_orders)
 
 
 def approx_web_orders_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:

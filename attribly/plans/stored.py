@@ -32,16 +32,13 @@ REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 # over: a month gets a few files instead of one per upstream task, and a month
 # holding most of the rows is still written by several tasks.
 MAX_ROWS_PER_FILE = 5_000_000
-WRITERS_PER_MONTH = 8
 
 
 def _by_month(rows: DataFrame):
-    """Writer that puts each month's rows into its own partition folder.  The
-    rows are gathered by month and a hash of the row (deterministic, so a
-    retried task writes the same rows) before writing."""
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(WRITERS_PER_MONTH))
+    """Writer that puts each month's rows into its own partition folder.  Spark
+    gathers the rows by month and gives a large month several writers."""
     return (
-        rows.repartition(F.col("date"), spread)
+        rows.hint("rebalance", "date")
         .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy("date")
     )
