@@ -35,9 +35,16 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(batch: pa.RecordBatch, size: int = 4 << 20):
+def release_memory() -> None:
+    """Gives freed memory back to the system: Python workers live on between stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def text_blocks(batch: pa.RecordBatch, size: int = 1 << 20):
     """Slices of ``batch`` (its column ``text``) of about ``size`` bytes of text
-    each; a longer text gets a slice of its own."""
+    each; a longer text gets a slice of its own.  Hashing words takes some 50
+    bytes of memory for each byte of a slice."""
     ends = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0), dtype=np.int64))
     start = 0
     while start < batch.num_rows:
@@ -45,3 +52,4 @@ def text_blocks(batch: pa.RecordBatch, size: int = 4 << 20):
         stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()

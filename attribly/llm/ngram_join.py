@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attribly.llm.common import mix64, small_side, stored, text_blocks
+from attribly.llm.common import mix64, release_memory, small_side, stored, text_blocks
 from attribly.llm.words import BASE, window_hashes, word_hashes
 from attribly.operators.chains import connected_roots
 
@@ -149,6 +149,7 @@ def verified(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
                 common = int((one[place] == other).sum())
                 keep.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            release_memory()
 
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "involved")
     sets = stored(texts.join(small_side(involved), "doc_id", "left_semi").mapInArrow(gather, "node bigint, grams binary"), "sets").dropDuplicates(["node"])

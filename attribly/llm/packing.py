@@ -18,7 +18,7 @@ from attribly.llm.common import stored, text_blocks
 #: Pieces that one task packs at once.
 PIECES_PER_TASK = 250_000
 #: Distinct words whose token ids a worker remembers (about 100 bytes each).
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: A single space between two visible characters: no token crosses it.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: How byte-level BPE splits texts into words.
@@ -84,7 +84,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: in
         tokens = WordTokens(ranks)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in text_blocks(batch, 1 << 20):
+            for part in text_blocks(batch):
                 rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokens.encode([x or "" for x in part.column("text").to_pylist()])):
                     ids += end

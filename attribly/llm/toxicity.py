@@ -19,6 +19,8 @@ SAMPLE = 12_000
 BUCKETS = 1 << 20
 FEATURES = 1024
 FACTORS = 6
+#: Words whose features a worker remembers (about 200 bytes each).
+REMEMBERED = 100_000
 #: A word also counts by its first letters, as endings vary.
 STEMS = (4, 5, 6)
 TERM = re.compile(r"[^\W\d_]+")
@@ -58,18 +60,19 @@ class FactorizationMachine:
         row = np.repeat(np.arange(n), [len(f) for f in found])
         column = np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64)
 
-        def gather(values: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
-            return np.stack([np.bincount(by, weights=v, minlength=size) for v in values.T], axis=1)
+        def gather(values: np.ndarray, index: np.ndarray, by: np.ndarray, size: int) -> np.ndarray:
+            """Sums of ``values[index]`` by group, one column at a time to save memory."""
+            return np.stack([np.bincount(by, weights=v[index], minlength=size) for v in np.ascontiguousarray(values.T)], axis=1)
 
         rate = min(max(positive / max(n, 1), 1e-3), 1 - 1e-3)
         p = np.random.default_rng(1).normal(0, 0.05, (len(buckets), FACTORS + 1))
         p[:, 0] = 0
         bias, moment, square = np.log(rate / (1 - rate)), np.zeros_like(p), np.zeros_like(p)
         for step in range(1, steps + 1 if len(row) else 1):
-            sums = gather(np.hstack((p, (p[:, 1:] ** 2).sum(1, keepdims=True)))[column], row, n)
+            sums = gather(np.hstack((p, (p[:, 1:] ** 2).sum(1, keepdims=True))), column, row, n)
             raw = bias + sums[:, 0] + ((sums[:, 1:-1] ** 2).sum(1) - sums[:, -1]) / 2
             error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) / n
-            slope = gather(np.hstack((error[:, None], error[:, None] * sums[:, 1:-1]))[row], column, len(buckets))
+            slope = gather(np.hstack((error[:, None], error[:, None] * sums[:, 1:-1])), row, column, len(buckets))
             slope[:, 1:] -= slope[:, :1] * p[:, 1:]
             slope += penalty / 10 * p
             moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope**2
@@ -107,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
         known: dict[str, tuple[int, ...]] = {}
         for batch in batches:
             for part in text_blocks(batch):
-                if len(known) > 500_000:
+                if len(known) > REMEMBERED:
                     known.clear()
                 out = []
                 for text in part.column("text").to_pylist():
