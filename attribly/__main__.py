@@ -16,9 +16,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--cutover", default="2024-07-01", help="first day of the current systems (first of a month)")
     parser.add_argument("--fx-year", type=int, default=2025, help="year whose exchange rates convert revenue")
     parser.add_argument("--quarantine", default=None, help="where unparseable values are written")
+    parser.add_argument("--max-unattributed-share", type=float, default=None, help="publish nothing if a month exceeds this share")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("attribly-report").getOrCreate()
-    report = run_report(spark, args.source, args.output, args.cutover, args.fx_year, args.quarantine)
+    report = run_report(spark, args.source, args.output, args.cutover, args.fx_year, args.quarantine, args.max_unattributed_share)
     print(f"wrote {report.count()} report rows to {args.output}")
 
 

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attribly.config import AFFIX_DEFAULT, LEGACY_COUNTRY_DEFAULT
+from attribly.config import AFFIX_DEFAULT, AFFIX_REMAP, LEGACY_COUNTRY_DEFAULT
 from attribly.functions import country_from_affixes, country_from_name, legacy_join_code
 
 UNRESOLVED = (AFFIX_DEFAULT, LEGACY_COUNTRY_DEFAULT)
@@ -23,28 +23,38 @@ ROW_KEY = ("source", "campaign", "delivery_label", "tracking_code")
 
 
 def campaign_rows(crm_monthly: DataFrame, legacy_campaigns: DataFrame) -> DataFrame:
-    """Distinct campaign rows of both tools with the country their rules give."""
+    """Distinct campaign rows of both tools, spelled as in the report, with the
+    country their rules give and the code as stored."""
     crm = crm_monthly.select(
         F.lit("crm").alias("source"),
-        "campaign",
-        "delivery_label",
+        F.upper("campaign").alias("campaign"),
+        F.upper("delivery_label").alias("delivery_label"),
         F.col("code").alias("tracking_code"),
+        F.col("code").alias("stored_code"),
         country_from_affixes("campaign", "delivery_label").alias("rule_country"),
     )
     legacy = legacy_campaigns.select(
         F.lit("legacy").alias("source"),
-        "campaign",
-        "delivery_label",
+        F.upper("campaign").alias("campaign"),
+        F.upper("delivery_label").alias("delivery_label"),
         legacy_join_code("tracking_code").alias("tracking_code"),
+        F.col("tracking_code").alias("stored_code"),
         country_from_name("country", "campaign").alias("rule_country"),
     )
     return crm.unionByName(legacy).distinct()
 
 
 def tokens(*cols: str) -> Column:
-    """Distinct upper-cased alphanumeric tokens of the given text columns."""
+    """Distinct upper-cased alphanumeric tokens of the given text columns, the
+    spellings of a country code read as one."""
     text = F.upper(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in cols]))
-    return F.array_distinct(F.filter(F.split(text, "[^A-Z0-9]+"), lambda t: F.length(t) >= 2))
+
+    def one_spelling(token: Column) -> Column:
+        for raw, country in AFFIX_REMAP:
+            token = F.when(token == raw, country).otherwise(token)
+        return token
+
+    return F.array_distinct(F.transform(F.filter(F.split(text, "[^A-Z0-9]+"), lambda t: t != ""), one_spelling))
 
 
 def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,10 +114,14 @@ def predict(rows: DataFrame, token_counts: DataFrame, priors: DataFrame) -> Data
 
 
 def country_inference(crm_monthly: DataFrame, legacy_campaigns: DataFrame) -> DataFrame:
-    """Predicted country of every campaign row the rules leave unresolved."""
+    """Predicted country of every campaign row the rules leave unresolved, keyed
+    by the report's campaign, label and code.  The report shows legacy codes both
+    as stored and in their join form, so both are listed."""
     rows = campaign_rows(crm_monthly, legacy_campaigns)
     labelled = rows.where(~F.col("rule_country").isin(*UNRESOLVED))
-    unresolved = rows.where(F.col("rule_country").isin(*UNRESOLVED))
+    unresolved = rows.where(F.col("rule_country").isin(*UNRESOLVED)).withColumn(
+        "tracking_code", F.explode(F.array_distinct(F.array("tracking_code", "stored_code")))
+    ).select(*ROW_KEY).distinct()
     token_counts, priors = train(labelled)
     return predict(unresolved, token_counts, priors)
 

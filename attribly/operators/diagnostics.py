@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attribly.config import DEFAULT_CONFIG, MEASURE_DDL, ReportConfig
@@ -75,6 +75,20 @@ def deferred_revenue_share(same_month: DataFrame, pairs: DataFrame) -> DataFrame
     )
 
 
+def campaign_cohort_revenue(pairs: DataFrame) -> DataFrame:
+    """Deferred revenue per send month and months since the send, with the
+    share of the send month's deferred revenue that has arrived by then.  A sale
+    counts once for every earlier send of its code, as in the report."""
+    age = F.months_between(F.trunc("sale_month", "month"), F.trunc("month", "month")).cast("int")
+    cohorts = pairs.groupBy(F.col("month").alias("send_month"), age.alias("months_since_send")).agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MEASURE_DDL).alias("revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+    )
+    month = Window.partitionBy("send_month")
+    total, so_far = F.sum("revenue").over(month), F.sum("revenue").over(month.orderBy("months_since_send"))
+    return cohorts.withColumn("cumulative_share", F.when(total != 0, so_far.cast("double") / total.cast("double")))
+
+
 def revenue_by_purchase_type(typed_revenue: DataFrame) -> DataFrame:
     """Monthly revenue per transaction type over all codes (orders summed per
     code, so an invoice matched to two codes counts twice)."""

@@ -184,6 +184,20 @@ def deferred_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFram
     return deferred_revenue_share(p.attribute_same_month, deferred_pairs(p.crm_monthly, p.revenue_by_type, p.config))
 
 
+def campaign_cohort_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.operators.attribution import deferred_pairs
+    from attribly.operators.diagnostics import campaign_cohort_revenue
+
+    p = _pipeline(spark, source_dir)
+    return campaign_cohort_revenue(deferred_pairs(p.crm_monthly, p.revenue_by_type, p.config))
+
+
+def report_quality_gate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from attribly.plans.quality import report_quality_gate
+
+    return report_quality_gate(_pipeline(spark, source_dir))
+
+
 def revenue_by_purchase_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from attribly.operators.diagnostics import revenue_by_purchase_type
 

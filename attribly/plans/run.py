@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attribly.config import ReportConfig
 from attribly.plans.pipeline import ReportPipeline
+from attribly.plans.quality import ReportWithheld, report_quality_gate
 from attribly.plans.stored import write_report
 from attribly.sources import load_sources
 from attribly.sources.validation import ensure_valid
@@ -20,18 +21,25 @@ def run_report(
     cutover: str | dt.date = "2024-07-01",
     fx_year: int = 2025,
     quarantine_path: str | None = None,
+    max_unattributed_share: float | None = None,
 ) -> DataFrame:
     """Validate the nine raw tables, build the report and write it.
 
     Unparseable numbers or dates stop the run before the report is computed
-    (their values go to ``quarantine_path`` when given).  The report is written
+    (their values go to ``quarantine_path`` when given), and so does a month of
+    whose revenue more than ``max_unattributed_share`` reaches no campaign; the
+    published report then stays as it is.  The report is written
     to ``output_path`` as Parquet partitioned by month, replacing the previous
     run, and returned as read back from there.
     """
     sources = load_sources(spark, source_dir)
     ensure_valid(sources, quarantine_path)
-    report = ReportPipeline(sources, ReportConfig(cutover=cutover, fx_year=fx_year)).campaign_report
-    write_report(report, output_path)
+    pipeline = ReportPipeline(sources, ReportConfig(cutover=cutover, fx_year=fx_year))
+    if max_unattributed_share is not None:
+        gate = report_quality_gate(pipeline, max_unattributed_share).first()
+        if not gate["publish"]:
+            raise ReportWithheld(f"{gate['worst_share']:.1%} of the revenue of {gate['worst_month']} reaches no campaign")
+    write_report(pipeline.campaign_report, output_path)
     from attribly.plans.stored import read_report_table
 
     return read_report_table(spark, output_path)

@@ -97,3 +97,33 @@ def test_country_model_beats_the_majority_class_on_held_out_rows(spark, sf001):
     assert acc > max(counts) / sum(counts)
     predicted = country_inference(p.crm_monthly, legacy).collect()
     assert all(r["predicted_country"] not in UNRESOLVED for r in predicted)
+    # Every report row without a country finds its prediction.
+    report = p.campaign_report.where(p.campaign_report["country"].isin(*UNRESOLVED) & p.campaign_report["tracking_code"].isNotNull())
+    keys = {(r["campaign"], r["delivery_label"], r["tracking_code"]) for r in predicted}
+    wanted = {tuple(r) for r in report.where("tracking_code != ''").select("campaign", "delivery_label", "tracking_code").distinct().collect()}
+    assert wanted and wanted <= keys
+
+
+def test_forecast_starts_after_the_last_report_month_and_counts_gaps_as_zero(spark):
+    rows = [("A", dt.date(2024, 6, 1), "EMAIL", Decimal(7)), ("B", dt.date(2024, 3, 1), "SMS", Decimal(9)), ("C", None, "SMS", Decimal(1))]
+    report = spark.createDataFrame(rows, "ecommerce string, date date, type string, revenue decimal(38,9)")
+    got = {tuple(r) for r in revenue_forecast(report, horizon=1).select("ecommerce", "month", "history_months", "forecast_revenue").collect()}
+    assert got == {("A", dt.date(2024, 7, 1), 1, 7.0), ("B", dt.date(2024, 7, 1), 4, 0.0)}
+
+
+def test_cohorts_and_quality_gate_on_hand_computed_rows(spark):
+    from attribly.operators.attribution import deferred_pairs
+    from attribly.operators.diagnostics import campaign_cohort_revenue
+    from attribly.plans.quality import report_quality_gate
+    from fixtures import GOLDEN, sources
+
+    p = ReportPipeline(sources(spark, **GOLDEN))
+    cohorts = campaign_cohort_revenue(deferred_pairs(p.crm_monthly, p.revenue_by_type, p.config)).collect()
+    # The July send earns 50 euros in August and 20 in September.
+    got = {(r["send_month"].month, r["months_since_send"]): (float(r["revenue"]), r["orders"], round(r["cumulative_share"], 6)) for r in cohorts}
+    assert got == {(7, 1): (50.0, 1, round(50 / 70, 6)), (7, 2): (20.0, 1, 1.0)}
+    # Only the August invoice of 99 has no code: 99 of 50 + 30 + 25 + 99 euros.
+    gate = report_quality_gate(p, max_share=0.4).first()
+    assert (gate["bad_values"], gate["worst_month"], round(gate["worst_share"], 6), gate["publish"]) == (0, dt.date(2024, 8, 1), round(99 / 204, 6), False)
+    assert round(gate["unattributed_share"], 6) == round(99 / 324, 6)
+    assert report_quality_gate(p).first()["publish"]
