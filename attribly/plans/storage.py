@@ -37,15 +37,6 @@ def require_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write into the configured shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-
-
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and
     continue from the written files.

@@ -134,5 +134,6 @@ def ensure_valid(sources: Sources, quarantine_path: str | None = None) -> DataFr
     if quarantine_path is not None:
         quarantine_rows(sources).write.mode("overwrite").parquet(quarantine_path)
     if total_bad:
-        raise InvalidSources(f"{total_bad} unparseable values; see the quarantine table")
+        where = f"; see {quarantine_path}" if quarantine_path is not None else ""
+        raise InvalidSources(f"{total_bad} unparseable values{where}")
     return counts

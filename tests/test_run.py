@@ -9,7 +9,9 @@ import tempfile
 import pytest
 
 from attribly.plans.pipeline import ReportPipeline
+from attribly.plans.quality import ReportWithheld
 from attribly.plans.run import run_report
+from attribly.plans.stored import read_report_table
 from attribly.sources import load_sources
 from attribly.sources.validation import InvalidSources
 
@@ -22,6 +24,11 @@ def test_run_report_writes_the_report(spark, sf0001):
     assert bag(first) == bag(ReportPipeline.from_dir(spark, sf0001).campaign_report.collect())
     # A second run replaces the table instead of adding to it.
     assert bag(run_report(spark, sf0001, out).collect()) == bag(first)
+    # A run with too much unattributed revenue leaves the published report alone.
+    written = sorted(os.listdir(out))
+    with pytest.raises(ReportWithheld):
+        run_report(spark, sf0001, out, max_unattributed_share=0.0)
+    assert sorted(os.listdir(out)) == written and bag(read_report_table(spark, out).collect()) == bag(first)
 
 
 def test_bad_numbers_stop_the_report_and_are_quarantined(spark, sf0001):
