@@ -93,7 +93,6 @@ def similar_documents(
 
     sketches = stored(texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, mark binary, keys array<bigint>"), "sketches")
     classes = stored(sketches.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("class_id")), "classes")
-    classes_side = small_side(classes)
     members = (
         sketches.join(small_side(classes.select(F.col("class_id").alias("doc_id"))), "doc_id", "left_semi")
         .select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
@@ -101,13 +100,14 @@ def similar_documents(
     shared = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("key")
     members = stored(members.join(small_side(stored(shared, "cells")), "key", "left_semi"), "members")
 
-    links, tested, labels = None, None, members.select("node").distinct().withColumn("label", F.col("node"))
-    nodes = labels = stored(labels, "nodes")
+    tested = None
+    labels = stored(members.select("node").distinct().withColumn("label", F.col("node")), "labels")
     for turn in range(1 << 30):
         # In each cell, everything meets one member; a member already connected with it needs no test.
         # The first turn takes the smallest id, so that most of a group shares one partner; later ones vary.
         rank = F.col("node") if turn == 0 else F.xxhash64("node", "key", F.lit(turn))
-        placed = members.join(small_side(labels), "node")
+        known = small_side(labels)
+        placed = members.join(known, "node")
         heads = placed.groupBy("key").agg(F.min(F.struct(rank.alias("rank"), "node", "label")).alias("head"), F.min("label").alias("low"), F.max("label").alias("high"))
         heads = heads.where("low < high").select("key", F.col("head.node").alias("head"), F.col("head.label").alias("head_label"))
         pairs = placed.join(heads, "key").where("label != head_label").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
@@ -120,12 +120,16 @@ def similar_documents(
         tested = pairs if tested is None else tested.unionByName(pairs)
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        both = links.selectExpr("a as src", "b as dst").unionByName(links.selectExpr("b as src", "a as dst"))
-        labels = connected_roots(nodes.select("node"), both, lambda df: stored(df, "labels"))
-
-    roots = small_side(labels.where("node != label").select(F.col("node").alias("class_id"), "label")) if links is not None else None
-    classes_side = classes_side if roots is None else small_side(stored(classes.join(roots, "class_id", "left").select("mark", F.coalesce("label", "class_id").alias("class_id")), "components"))
+        # Groups found so far go on as one node each, so a turn only labels what its new links touch.
+        ends = [known.select(F.col("node").alias(x), F.col("label").alias(y)) for x, y in (("a", "src"), ("b", "dst"))]
+        joined = found.join(ends[0], "a").join(ends[1], "b").where("src != dst").select("src", "dst").distinct()
+        both = stored(joined.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e")).select("e.*"), "joined")
+        merged = connected_roots(both.select(F.col("src").alias("node")).distinct(), both, lambda df: stored(df, "roots"))
+        merged = small_side(merged.select(F.col("node").alias("label"), F.col("label").alias("root")))
+        labels = stored(labels.join(merged, "label", "left").select("node", F.coalesce("root", "label").alias("label")), "labels")
+
+    roots = small_side(labels.where("node != label").select(F.col("node").alias("class_id"), "label"))
+    classes_side = small_side(stored(classes.join(roots, "class_id", "left").select("mark", F.coalesce("label", "class_id").alias("class_id")), "components"))
     return sketches.select("doc_id", "n_shingles", "mark").join(classes_side, "mark", "left").select(
         "doc_id", "n_shingles", F.when(F.col("mark").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("component_id")
     )
