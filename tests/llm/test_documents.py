@@ -80,6 +80,14 @@ def test_similar_documents(documents):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_similar_documents_within_a_large_family(documents):
+    """Two documents are alike mainly through a passage that many others hold."""
+    passage = " ".join(f"p{k}" for k in range(244))
+    rows = [(k, passage + "".join(f" own{k}x{j}" for j in range(35 if k >= 60 else 90))) for k in range(62)]
+    got = {r.doc_id: r.component_id for r in similar_documents(documents(rows)).collect()}
+    assert got == {k: min(k, 60) for k in range(62)}
+
+
 def test_remove_repeats(documents):
     rows = some_texts(3)
     first: dict[tuple, int] = {}
