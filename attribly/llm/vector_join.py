@@ -110,8 +110,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
                     parent[t] = first
                 group[linked] = first
                 found.append((vec_id, len(linked), first))
-        for k in np.flatnonzero(group != np.arange(len(group))).tolist():
-            edges.append((others[k], 0, top(k)))
+        for k in range(len(others)):
+            if top(k) != k:
+                edges.append((others[k], 0, top(k)))
         rows = found + edges
         return pa.table([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array([others[top(r[2])] for r in rows], pa.int64())], ["vec_id", "n", "partner"])
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from attribly.llm import vector_join
 from attribly.llm.vector_join import similar_vectors
@@ -31,6 +32,18 @@ def test_similar_vectors(spark, monkeypatch):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_chain_of_vectors_across_tasks(spark, monkeypatch):
+    """Eight vectors, 25 degrees apart, of which only neighbours reach 0.9; two tasks have half of them each."""
+    monkeypatch.setattr(vector_join, "RESIDENTS", 4)
+    chain, halves = [1, 7, 3, 5, 2, 6, 8, 4], [[5, 7, 1, 3], [2, 8, 4, 6]]
+    tasks = iter([(r.id, r.task) for r in spark.range(200).select("id", F.pmod(F.xxhash64("id"), F.lit(2)).alias("task")).collect()])
+    ids = {k: next(i for i, task in tasks if k in halves[task]) for k in range(1, 9)}
+    angles = {k: np.radians(25 * place) for place, k in enumerate(chain)}
+    rows = [(ids[k], [float(np.cos(angles[k])), float(np.sin(angles[k]))]) for half in halves for k in half]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    assert {r.component_id for r in similar_vectors(table).collect()} == {ids[1]}
+
+
 def test_warc_round_trip(spark, tmp_path):
     """Payloads that hold whole records, marks and ends of records come back as they were."""
     fake = MAGIC + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
