@@ -22,11 +22,12 @@ from attribly.llm.common import mix64, release_memory, small_side, stored, text_
 from attribly.llm.words import BASE, window_hashes, word_hashes
 from attribly.operators.chains import connected_roots
 
-#: Cells of a sketch that are joined.  Two documents at a similarity of 0.75
-#: agree in at least a fifth of them on average; all 64 differ with a
+#: Cells of a sketch that are joined, at least; small sets get them in several
+#: rounds, each with cells of its own.  Two documents at a similarity of 0.75
+#: agree in at least a fifth of them on average; all differ with a
 #: probability under one in a million.
 CELLS = 64
-#: N-grams in a cell, for the smallest sets of a size band.
+#: N-grams in a cell at most, for the smallest sets of a size band.
 PER_CELL = 3
 #: Turns end when fewer than one in so many of the pairs they test are similar.
 WORTHWHILE = 20
@@ -56,8 +57,8 @@ def sketch_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
     keys = []
     band = len(grams).bit_length()
     for band in {band, int(len(grams) / similarity).bit_length()}:
-        cells = max(2, (1 << band >> 1) // PER_CELL)
-        rounds = max(1, CELLS // cells)
+        cells = max(2, -(-(1 << band >> 1) // PER_CELL))
+        rounds = -(-CELLS // cells)
         seeds = mix64(np.arange(1, rounds + 1, dtype=np.uint64) * np.uint64(BASE >> 8) + np.uint64(band))
         spread = mix64(grams[None, :] ^ seeds[:, None])
         cell = ((spread >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)

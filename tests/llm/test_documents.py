@@ -16,7 +16,7 @@ from attribly.llm.exact_dedup import exact_dedup, golomb_decode, golomb_encode
 from attribly.llm.licenses import scan_licenses
 from attribly.llm.license_texts import NOTICES
 from attribly.llm.mixing import mix_sources
-from attribly.llm.ngram_join import similar_documents
+from attribly.llm.ngram_join import similar_documents, sketch_keys
 from attribly.llm.packing import WordTokens, best_fit_decreasing, fewest_bins, pack, pack_documents
 from attribly.llm.quality import QuadraticDiscriminant, statistics
 from attribly.llm.substring_dedup import remove_repeats
@@ -88,6 +88,11 @@ def test_similar_documents_within_a_large_family(documents):
     assert got == {k: min(k, 60) for k in range(62)}
 
 
+def test_short_similar_sets_share_a_key():
+    sets = np.random.default_rng(9).integers(0, 1 << 63, (40_000, 12), np.uint64)
+    assert all(np.isin(sketch_keys(s[:9], 0.75), sketch_keys(s, 0.75)).any() for s in sets)
+
+
 def test_remove_repeats(documents):
     rows = some_texts(3)
     first: dict[tuple, int] = {}
