@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribly.llm.common import stored
+from attribly.llm.collocations import collocations
 from attribly.llm.exact_dedup import exact_dedup
 from attribly.llm.licenses import scan_licenses
 from attribly.llm.mixing import mix_sources
+from attribly.llm.neighbours import nearest_vectors
 from attribly.llm.ngram_join import similar_documents
 from attribly.llm.packing import pack_documents
 from attribly.llm.quality import score_quality, train_quality, with_statistics
@@ -95,3 +97,13 @@ def quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     stats = stored(with_statistics(table(spark, source_dir, "documents")), "statistics")
     return predictions(score_quality(stats, train_quality(stats, table(spark, source_dir, "labels"), ~held_out)), held_out)
+
+
+def neighbours_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors(table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def collocations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2000 strongest collocations of two or three words."""
+    return collocations(table(spark, source_dir, "documents"))

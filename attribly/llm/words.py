@@ -31,18 +31,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of the words of all texts, in order: a 64-bit hash, first byte, end byte
     (both counted over all texts); and the number of the first word of each text
     with the number of words at the end.
 
     The hash is a polynomial over the word's bytes modulo 2**64, taken from
-    running sums; with ``lower``, A to Z count as a to z.
+    running sums; with ``lower``, A to Z count as a to z.  ``space`` marks the
+    bytes that stand between words.
     """
     data, bounds = text_bytes(texts)
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(bounds), np.int64)
-    word = np.concatenate(([False], ~SPACE[data], [False]))
+    word = np.concatenate(([False], ~space[data], [False]))
     fresh = np.zeros(len(data) + 1, bool)
     fresh[bounds] = True
     starts = np.flatnonzero(word[1:] & (~word[:-1] | fresh))
