@@ -15,9 +15,11 @@ from attribly.llm.common import text_blocks
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 12_000
-#: Terms are hashed into so many buckets; the model keeps the most telling ones.
+#: Terms are hashed into so many buckets.
 BUCKETS = 1 << 20
-FEATURES = 1024
+#: The model keeps each bucket whose share of toxic documents is so many standard
+#: deviations off the mean.  A term that is toxic only beside another one is, too.
+DEVIATION = 3
 FACTORS = 6
 #: Words whose features a worker remembers (about 200 bytes each).
 REMEMBERED = 100_000
@@ -41,8 +43,8 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, documents: list[np.ndarray], labels: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> FactorizationMachine:
-        """Fits the terms that differ most between the labels, by Adam on the log loss."""
+    def fit(cls, documents: list[np.ndarray], labels: np.ndarray, steps: int = 60, penalty: float = 2e-4) -> FactorizationMachine:
+        """Fits all terms that tell the labels apart beyond chance, by Adam on the log loss."""
         labels = np.asarray(labels, np.float64)
         n, positive = len(labels), float(labels.sum())
         seen, toxic = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
@@ -52,8 +54,8 @@ class FactorizationMachine:
                 toxic[document] += 1
         expected = seen * positive / max(n, 1)
         telling = np.where(seen >= 2, (toxic - expected) ** 2 / (expected * (1 - seen / (n + 1)) + 1e-9), 0)
-        buckets = np.sort(np.argsort(-telling, kind="stable")[:FEATURES])
-        buckets = buckets[telling[buckets] > 0]
+        buckets = np.flatnonzero(telling >= DEVIATION**2)
+        pace = 0.05 * np.minimum(np.sqrt(telling[buckets, None]) / 20, 1)  # weak terms learn more slowly than strong ones
         wanted = np.zeros(BUCKETS, bool)
         wanted[buckets] = True
         found = [np.searchsorted(buckets, np.unique(d[wanted[d]])) for d in documents]
@@ -76,7 +78,7 @@ class FactorizationMachine:
             slope[:, 1:] -= slope[:, :1] * p[:, 1:]
             slope += penalty / 10 * p
             moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-            p -= 0.05 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            p -= pace * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             bias -= 0.5 * float(error.sum())
         return cls(buckets, float(bias), p[:, 0].copy(), p[:, 1:].copy())
 
