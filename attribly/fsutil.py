@@ -36,3 +36,8 @@ class HadoopFs:
         if not self.exists(p):
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
+
+    def stamps(self, p: str) -> list[str]:
+        """Name, modification time and length of the file, or of all files in the folder."""
+        found = self._fs(p).listStatus(self._path(p))
+        return sorted(f"{s.getPath().getName()} {s.getModificationTime()} {s.getLen()}" for s in found)

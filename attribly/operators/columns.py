@@ -101,15 +101,20 @@ def cast_measures(df: DataFrame, cols: Iterable[str], to: str = "decimal") -> Da
     raise ValueError("to must be 'decimal' or 'long'")
 
 
-def filter_sales(df: DataFrame, side: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def filter_sales(df: DataFrame, side: str, config: ReportConfig = DEFAULT_CONFIG, returns: bool = False) -> DataFrame:
     """Sales lines with a positive quantity on one side of the cutover:
     ``side='current'`` keeps invoice lines on or after it, ``side='archive'``
-    keeps archived lines before it.  Returns are dropped, not netted."""
+    keeps archived lines before it.  Returns are dropped, not netted; with
+    ``returns`` they are kept instead (negative quantities)."""
     cut = F.lit(config.cutover)
+
+    def wanted(quantity: str):
+        return as_measure(quantity) < 0 if returns else as_measure(quantity) > 0
+
     if side == "current":
-        return df.where((as_measure("qta") > 0) & (current_sales_day("accrual_dt") >= cut))
+        return df.where(wanted("qta") & (current_sales_day("accrual_dt") >= cut))
     if side == "archive":
-        return df.where((as_measure("qta_c") > 0) & (archive_sales_day("data") < cut))
+        return df.where(wanted("qta_c") & (archive_sales_day("data") < cut))
     raise ValueError("side must be 'current' or 'archive'")
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attribly.config import ALL_MEASURES, MEASURE_DDL
 
-_ZERO = F.lit(0).cast(MEASURE_DDL)
-
 
 def _sum0(col: str):
-    return F.coalesce(F.sum(col), _ZERO).cast(MEASURE_DDL)
+    return F.coalesce(F.sum(col), F.lit(0)).cast(MEASURE_DDL)
 
 
 def _ratio(num, den):
@@ -78,7 +78,7 @@ def untracked_share(report_with_origin: DataFrame) -> DataFrame:
     ``untracked`` marks rows appended from the untracked conversions."""
     g = report_with_origin.groupBy("ecommerce", "date").agg(
         _sum0("revenue").alias("total_revenue"),
-        F.coalesce(F.sum(F.when(F.col("untracked"), F.col("revenue"))), _ZERO).cast(MEASURE_DDL).alias("untracked_revenue"),
+        F.coalesce(F.sum(F.when(F.col("untracked"), F.col("revenue"))), F.lit(0)).cast(MEASURE_DDL).alias("untracked_revenue"),
     )
     return g.withColumn("untracked_share", _ratio(F.col("untracked_revenue"), F.col("total_revenue")))
 
@@ -108,3 +108,19 @@ def campaign_monthly_summary(report: DataFrame) -> DataFrame:
 def report_monthly_rollup(report: DataFrame) -> DataFrame:
     """Measures per ecommerce, month and message type."""
     return report.groupBy("ecommerce", "date", "type").agg(*_measure_sums())
+
+
+def report_restatements(then: DataFrame, now: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Delivered, revenue and visits per ecommerce, month and type in two states of the
+    report, of the months that had ended at ``as_of``, and whether they differ."""
+    measures = ("delivered", "revenue", "visits")
+    sides = [
+        report_monthly_rollup(report).select("ecommerce", "date", "type", *measures, F.lit(side).alias("side"))
+        for side, report in (("then", then), ("now", now))
+    ]
+    ended = F.add_months("date", 1).cast("timestamp_ntz") <= F.lit(as_of.isoformat(" ")).cast("timestamp_ntz")
+    rows = sides[0].unionByName(sides[1]).where(ended).groupBy("ecommerce", "date", "type").agg(
+        *[F.max(F.when(F.col("side") == side, F.col(m))).alias(f"{m}_{side}") for m in measures for side in ("then", "now")]
+    )
+    same = [F.col(f"{m}_then").eqNullSafe(F.col(f"{m}_now")) for m in measures]
+    return rows.withColumn("changed", ~(same[0] & same[1] & same[2]))

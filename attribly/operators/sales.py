@@ -49,23 +49,26 @@ def current_invoice_totals(
     customer_segments: DataFrame,
     config: ReportConfig = DEFAULT_CONFIG,
     segments_row_bound: int | None = None,
+    returns: bool = False,
 ) -> DataFrame:
     """Invoice totals of the current extract from the cutover on, returns and
-    free items excluded.
+    free items excluded (or of the returns alone).
 
     A line counts once per distinct segment row of its segment code (once when
     there is none): joining the per-code copy count and weighting the amount
     gives the same sums as joining the segment rows, without multiplying rows.
     """
-    lines = filter_sales(invoice_lines, "current", config).withColumn("date", current_sales_day("accrual_dt"))
+    lines = filter_sales(invoice_lines, "current", config, returns).withColumn("date", current_sales_day("accrual_dt"))
     weighted = attach_customer_segments(lines, customer_segments, segments_row_bound, config.broadcast_row_limit)
     amount = (F.col("netto").cast("double") * F.coalesce(F.col("copies"), F.lit(1))).alias("_amount")
     return invoice_totals(weighted.select("*", amount), "invoice_doc_no", "_amount")
 
 
-def archive_invoice_totals(invoice_archive: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Invoice totals of the archive before the cutover, returns excluded."""
-    rows = filter_sales(invoice_archive, "archive", config).withColumn("date", archive_sales_day("data"))
+def archive_invoice_totals(
+    invoice_archive: DataFrame, config: ReportConfig = DEFAULT_CONFIG, returns: bool = False
+) -> DataFrame:
+    """Invoice totals of the archive before the cutover, returns excluded (or alone)."""
+    rows = filter_sales(invoice_archive, "archive", config, returns).withColumn("date", archive_sales_day("data"))
     return invoice_totals(rows.withColumn("_amount", F.col("netto_euro_c").cast("double")), "invoice_doc_no_c", "_amount")
 
 
@@ -75,19 +78,20 @@ def stitch_sales(
     customer_segments: DataFrame,
     config: ReportConfig = DEFAULT_CONFIG,
     segments_row_bound: int | None = None,
+    returns: bool = False,
 ) -> DataFrame:
-    """Current totals from the cutover on plus archived totals before it."""
-    return current_invoice_totals(invoice_lines, customer_segments, config, segments_row_bound).unionByName(
-        archive_invoice_totals(invoice_archive, config)
+    """Current totals from the cutover on plus archived totals before it, of
+    sales or, with ``returns``, of returned goods."""
+    return current_invoice_totals(invoice_lines, customer_segments, config, segments_row_bound, returns).unionByName(
+        archive_invoice_totals(invoice_archive, config, returns)
     )
 
 
-def match_orders(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
-    """Each invoice total with the codes of the web order it belongs to.
+def with_order_codes(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
+    """Each invoice total with ``codes``, an entry for each web order code it matches.
 
     An invoice matches a map row whose order id equals its order number or its
-    reference; each matching map row gives one output row, an invoice without a
-    match keeps one row with a NULL code.  The disjunctive join is evaluated as
+    reference; an invoice without a match has no entries.  The disjunctive join is evaluated as
     two equi-joins against the codes grouped per order id, so no nested loop is
     planned: first on the order number, then on the reference where it differs
     from the order number (a map row matching both counts once).  The grouped
@@ -113,8 +117,14 @@ def match_orders(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
     j = j.join(by_ref, (F.col("_ref_key") == F.col("_oid2")) & F.col("_probes"), "left")
     empty = F.array().cast("array<struct<code:string>>")
     matched = F.concat(F.coalesce("_codes1", empty), F.coalesce("_codes2", empty))
-    cols = list(invoices.columns)
-    return j.select(*cols, F.explode_outer(matched).alias("_m")).select(*cols, F.col("_m.code").alias("code"))
+    return j.select(*invoices.columns, matched.alias("codes"))
+
+
+def match_orders(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
+    """Each invoice total once per code of the web order it belongs to, or once
+    with a NULL code when it matches none (see :func:`with_order_codes`)."""
+    coded = with_order_codes(invoices, order_codes)
+    return coded.select(*invoices.columns, F.explode_outer("codes").alias("_m")).select(*invoices.columns, F.col("_m.code").alias("code"))
 
 
 def fx_rates(

@@ -8,12 +8,15 @@ tables, so the work they do grows with the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribly.config import DEFAULT_CONFIG, ReportConfig
-from attribly.operators import columns, sales
+from attribly.operators import code_repair, columns, credit, diagnostics, report_views, sales, web
 from attribly.plans.pipeline import ReportPipeline
+from attribly.plans.storage import materialize
 from attribly.sources import load_sources, source_row_counts
 
 
@@ -356,3 +359,39 @@ def subscription_chain_roots_job(spark: SparkSession, source_dir: str) -> DataFr
 
     src = load_sources(spark, source_dir)
     return subscription_chain_roots(src["invoice_lines"], src["invoice_archive"], reliable_checkpoint)
+
+
+# --- revenue that adds up ----------------------------------------------------
+def campaign_revenue_once_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _pipeline(spark, source_dir, config)
+    coded = sales.with_order_codes(p.stitch_sales, web.order_code_pairs(p.sources["web_tracking"]))
+    return credit.campaign_revenue_once(coded, p.crm_monthly, p.sources["legacy_campaigns"], p.fx_rates, config)
+
+
+def campaign_returns_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _single(spark, source_dir, config)
+    tables = [p.sources[name] for name in ("invoice_lines", "invoice_archive", "customer_segments")]
+    returned = sales.stitch_sales(*tables, config, segments_row_bound=p.segment_rows, returns=True)
+    returned = sales.match_orders(returned, web.order_code_pairs(p.sources["web_tracking"]))
+    return credit.campaign_returns(p.match_orders, returned, p.fx_rates)
+
+
+def revenue_at_sale_rate_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _single(spark, source_dir, config)
+    return credit.revenue_at_sale_rate(p.match_orders, p.sources["exchange_rates"])
+
+
+def report_restatements_job(
+    spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG, as_of: dt.datetime = dt.datetime(2025, 1, 1)
+) -> DataFrame:
+    """How published months changed since ``as_of`` (a time in the session's zone)."""
+    now = _pipeline(spark, source_dir, config)
+    then = ReportPipeline(now.sources.as_of(as_of), config)
+    return report_views.report_restatements(then.campaign_report, now.campaign_report, as_of)
+
+
+def tracking_code_repair_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _single(spark, source_dir, config)
+    coverage = diagnostics.tracking_code_coverage(*(p.sources[name] for name in ("crm_sends", "web_tracking", "legacy_campaigns")))
+    revenue = p.revenue_monthly.where(F.col("month") >= F.lit(config.cutover))
+    return code_repair.tracking_code_repair(coverage, revenue, materialize)

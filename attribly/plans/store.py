@@ -1,4 +1,4 @@
-"""Stored tables: snapshots, changelogs and month-partitioned report tables.
+"""Stored tables: snapshots, month tables and changelogs.
 
 All tables are plain Parquet under a caller-given root (normally inside the
 shared ``spark.checkpoint.dir``).  Atomicity comes from Spark's own commit
@@ -7,6 +7,9 @@ protocol plus a commit marker written after the data:
 * :class:`SnapshotTable` writes each new state to ``v=<n>`` and then creates
   ``_commits/<n>``; readers use the highest committed version, so a crash in
   the middle of a write is invisible and the write is simply redone.
+* :class:`MonthTable` writes the months of each change to a folder of their own
+  and then creates a marker that names the current folder of every month, so
+  readers see either all months of a change or none.
 * :class:`ChangelogTable` overwrites one partition per batch with dynamic
   partition overwrite, so replaying a batch replaces its rows instead of
   adding copies.
@@ -14,15 +17,25 @@ protocol plus a commit marker written after the data:
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from attribly.fsutil import HadoopFs
 
 
+#: Rows per written file of a month.
+MAX_ROWS_PER_FILE = 5_000_000
+#: How Spark names the partition of rows without a date.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
 def source_tag(*parts: str) -> str:
     """Short stable tag of the inputs a stored table derives from, so tables
     built from different inputs never share a folder."""
@@ -60,6 +73,56 @@ class SnapshotTable:
         return v
 
 
+class MonthTable:
+    """A table with a ``date`` column whose months are replaced as a whole.
+
+    ``<root>/_months/<n>/<month>@<folder>`` says where the rows of each month lie
+    after change ``n``, and ``<root>/_commits/<n>`` that the change is complete.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root, schema
+        self._fs = HadoopFs(spark)
+
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
+
+    def folders(self) -> dict[str, str]:
+        """Folder of each month, which is named ``date=<month>`` there."""
+        commits = sorted(self._fs.children(self._path("_commits")))
+        return dict(name.split("@") for name in self._fs.children(self._path("_months", commits[-1]))) if commits else {}
+
+    def read(self) -> DataFrame:
+        columns = [f.name for f in self.schema.fields]
+        months: dict[str, list[str]] = {}
+        for month, folder in self.folders().items():
+            months.setdefault(folder, []).append(self._path(folder, f"date={month}"))
+        rows = self.spark.createDataFrame([], self.schema)
+        for folder, paths in months.items():
+            part = self.spark.read.schema(self.schema).option("basePath", self._path(folder)).parquet(*paths)
+            rows = rows.unionByName(part.select(*columns))
+        return rows
+
+    def write(self, rows: DataFrame, months: Iterable[dt.date | None] | None = None) -> None:
+        """Replace ``months`` (all, by default) by the rows that ``rows`` holds of
+        them.  A month without rows becomes empty; other months keep their files."""
+        kept = {} if months is None else self.folders()
+        if months is not None:
+            months = list(months)
+            known = [m for m in months if m is not None]
+            rows = rows.where(F.col("date").isin(known) | (F.col("date").isNull() & F.lit(None in months)))
+            for month in months:
+                kept.pop(NO_MONTH if month is None else month.isoformat(), None)
+        folder = uuid.uuid4().hex
+        # Spark gathers the rows by month and gives a large month several writers.
+        rows.hint("rebalance", "date").write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("date").parquet(self._path(folder))
+        written = [name.removeprefix("date=") for name in self._fs.children(self._path(folder)) if name.startswith("date=")]
+        change = f"{len(self._fs.children(self._path('_commits'))):08d}-{folder}"
+        for month, place in (kept | dict.fromkeys(written, folder)).items():
+            self._fs.touch(self._path("_months", change, f"{month}@{place}"))
+        self._fs.touch(self._path("_commits", change))
+
+
 class ChangelogTable:
     """Rows written per batch into partition ``<part_col>=<value>``; writing a
     batch again replaces that partition only.
@@ -92,8 +155,6 @@ class ChangelogTable:
 
     def read(self) -> DataFrame:
         """The base snapshot (if any) plus every batch written after it."""
-        from pyspark.sql import functions as F
-
         base_version = self._base.latest_version()
         if self._fs.exists(self.root):
             changes = self.spark.read.schema(self.full_schema).parquet(self.root)
@@ -112,8 +173,6 @@ class ChangelogTable:
         stored with ``part_col`` set to ``upto``.  A committed snapshot is never
         written again: a replayed batch that one covers already changes nothing.
         """
-        from pyspark.sql import functions as F
-
         if self._base.latest_version() >= upto:
             return
         current = reduce(self.read().where(F.col(self.part_col) <= F.lit(upto)))

@@ -15,7 +15,7 @@ from attribly.operators.crm import newest_uploads, with_send_code
 from attribly.plans.pipeline import ReportPipeline
 from attribly.plans.storage import materialize, table_path
 from attribly.fsutil import HadoopFs
-from attribly.plans.store import SnapshotTable, source_tag
+from attribly.plans.store import MonthTable, SnapshotTable, source_tag
 from attribly.sources.schemas import ddl_schema
 from attribly.streaming.crm import CODED_SEND_SCHEMA
 
@@ -25,67 +25,37 @@ REPORT_SCHEMA = ddl_schema(
     "clicked decimal(38,9), unique_click decimal(38,9), revenue decimal(38,9), revenue_local decimal(38,9), "
     "orders decimal(38,9), unsubscribe decimal(38,9), visits decimal(38,9)"
 )
-REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 
 
-# Rows per written file, and the number of writer tasks one month is spread
-# over: a month gets a few files instead of one per upstream task, and a month
-# holding most of the rows is still written by several tasks.
-MAX_ROWS_PER_FILE = 5_000_000
-
-
-def _by_month(rows: DataFrame):
-    """Writer that puts each month's rows into its own partition folder.  Spark
-    gathers the rows by month and gives a large month several writers."""
-    return (
-        rows.hint("rebalance", "date")
-        .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy("date")
-    )
+def report_table(spark: SparkSession, path: str) -> MonthTable:
+    """The stored report at ``path``, organised by month."""
+    return MonthTable(spark, path, REPORT_SCHEMA)
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write the report as a Parquet table for BI tools, replaced on each run
-    and organised by month."""
-    _by_month(report).mode("overwrite").parquet(path)
+    """Write the whole report.  Readers see the previous one until the new one
+    is complete, so a run that fails leaves it as it was."""
+    report_table(report.sparkSession, path).write(report)
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
-
+    return report_table(spark, path).read()
 
-def _replace_months(rows: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``rows``; other months stay.
-    Spark stages the new files and swaps each partition at job commit."""
-    _by_month(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
+def report_months(report: DataFrame) -> list[dt.date | None]:
+    """Distinct report months (one value per month of the time span), None last."""
+    return sorted((r[0] for r in report.select("date").distinct().collect()), key=lambda m: (m is None, m or dt.date.min))
 
-def report_months(report: DataFrame) -> list[dt.date]:
-    """Distinct report months (one value per month of the time span)."""
-    return sorted(r[0] for r in report.select("date").distinct().collect() if r[0] is not None)
 
-
-def upsert_report_months(report: DataFrame, months: Iterable[dt.date], path: str) -> None:
+def upsert_report_months(report: DataFrame, months: Iterable[dt.date | None], path: str) -> None:
     """Recompute-and-replace the given months of a stored report table.
 
     ``report`` is the report over all inputs, so deferred revenue, recurring
-    revenue and conflicts that cross months are already resolved; each month
-    of the set is replaced as a whole, repeated runs write identical content.
+    revenue and conflicts that cross months are already resolved.  All months
+    of the set change at once or not at all, one without report rows becomes
+    empty, and repeated runs write identical content.
     """
-    wanted = list(months)
-    if not wanted:
-        return
-    rows = report.where(F.col("date").isin(wanted))
-    _replace_months(rows, path)
-    # A month of the set that no longer has report rows must end up empty:
-    # its partition folder is overwritten with an empty file set.
-    present = {r[0] for r in rows.select("date").distinct().collect()}
-    fs = HadoopFs(report.sparkSession)
-    empty = report.limit(0).drop("date")
-    for month in wanted:
-        folder = os.path.join(path, f"date={month.isoformat()}")
-        if month not in present and fs.exists(folder):
-            empty.write.mode("overwrite").parquet(folder)
+    report_table(report.sparkSession, path).write(report, months)
 
 
 def report_month_upsert_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -104,28 +74,31 @@ class BackfillStopped(RuntimeError):
     """Raised by a backfill told to stop early (used to exercise restarts)."""
 
 
-def backfill_report(report: DataFrame, path: str, stop_after: int | None = None) -> DataFrame:
+def backfill_report(report: DataFrame, path: str, inputs: str = "", stop_after: int | None = None) -> DataFrame:
     """Write the report one month at a time, recording each finished month.
 
-    A month is written with partition overwrite (so a partly written month is
-    replaced as a whole when redone) and only then marked finished in
-    ``<path>_progress``.  On restart, finished months are skipped.
+    On restart, finished months are skipped, unless ``inputs``, which stands for
+    the data that the report was computed from, has changed since.
     """
     spark = report.sparkSession
     fs = HadoopFs(spark)
-    progress = path.rstrip("/") + "_progress"
+    progress = os.path.join(path.rstrip("/") + "_progress", source_tag(inputs))
     done = set(fs.children(progress))
     written = 0
     for month in report_months(report):
-        tag = month.isoformat()
+        tag = str(month)
         if tag in done:
             continue
         if stop_after is not None and written >= stop_after:
             raise BackfillStopped(f"stopped before {tag}")
-        _replace_months(report.where(F.col("date") == F.lit(month)), path)
+        upsert_report_months(report, [month], path)
         fs.touch(os.path.join(progress, tag))
         written += 1
-    return read_report_table(spark, path)
+    table = report_table(spark, path)
+    gone = {m for m in report_months(table.read())} - set(report_months(report))
+    if gone:
+        table.write(report, gone)
+    return table.read()
 
 
 def report_backfill_restart_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -134,11 +107,12 @@ def report_backfill_restart_job(spark: SparkSession, source_dir: str, config: Re
     pipeline = ReportPipeline.from_dir(spark, source_dir, config)
     report = materialize(pipeline.campaign_report)
     path = table_path(spark, "tables", f"report_backfill-{source_tag(source_dir, config.cutover_str, str(config.fx_year))}")
+    inputs = pipeline.sources.fingerprint()
     try:
-        backfill_report(report, path, stop_after=3)
+        backfill_report(report, path, inputs, stop_after=3)
     except BackfillStopped:
         pass
-    return backfill_report(report, path)
+    return backfill_report(report, path, inputs)
 
 
 def apply_upload_batch(table: SnapshotTable, batch: DataFrame, on_malformed: str = "error") -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribly.fsutil import HadoopFs
-from attribly.sources.schemas import SCHEMAS, TABLES
+from attribly.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -109,6 +110,19 @@ class Sources:
         out._cache[name] = df
         return out
 
+    def fingerprint(self) -> str:
+        """Changes when a file of any table does."""
+        fs = HadoopFs(self.spark)
+        return "|".join(stamp for name in sorted(self.paths) for stamp in (name, *fs.stamps(self.paths[name])))
+
+    def as_of(self, moment: dt.datetime) -> "Sources":
+        """The tables as they were at ``moment``: without rows that arrived later.
+        Tables that record no arrival are whole."""
+        out = self
+        for name, arrival in ARRIVAL_COLUMNS.items():
+            out = out.with_table(name, self[name].where(F.col(arrival) <= F.lit(moment.isoformat(" ")).cast("timestamp_ntz")))
+        return out
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self[name]

@@ -83,3 +83,6 @@ SCHEMA_DDL = {
 TABLES = tuple(SCHEMA_DDL)
 
 SCHEMAS: dict[str, StructType] = {name: ddl_schema(ddl) for name, ddl in SCHEMA_DDL.items()}
+
+#: When a row arrived, for the tables that record it.
+ARRIVAL_COLUMNS = {"invoice_lines": "extracted_at", "web_tracking": "exported_at", "crm_sends": "data_upload"}
