@@ -53,6 +53,7 @@ def mix_sources(
     total_share: float = 1.5,
     max_epochs: float = 2.0,
     seed: int = 17,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``, ``source``): ``doc_id``, ``source``,
     ``size`` in words, ``source_size``, ``target`` of the source, ``taken`` words
@@ -64,11 +65,13 @@ def mix_sources(
     documents in an order seeded by ``seed``.  The last of them counts in part
     in ``taken`` and, where at least half of it fits, as a copy in ``copies``.
     A null source is a source of its own; texts without words take 0.
-    Repeated rows count each for itself.
+    Repeated rows count each for itself.  With ``whole_rows``, ``document`` holds
+    all columns of the row, whose id may then be null or repeated.
     """
+    document = [F.struct(*(docs[c] for c in docs.columns)).alias("document")] if whole_rows else []
     order = F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.lit(-1)), F.col("doc_id").isNull())
     sized = stored(
-        docs.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"), order.alias("place")), "sizes"
+        docs.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"), order.alias("place"), *document), "sizes"
     ).withColumn("slice", F.pmod("place", F.lit(SLICES)))
     slices = stored(sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "slices")
     totals = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
@@ -99,4 +102,5 @@ def mix_sources(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") * F.col("size") + F.col("more")).cast("bigint").alias("taken"),
         (F.col("whole") + F.when((F.col("more") > 0) & (2 * F.col("more") >= F.col("size")), 1).otherwise(0)).cast("int").alias("copies"),
+        *(["document"] if whole_rows else []),
     )

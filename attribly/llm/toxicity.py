@@ -103,8 +103,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, trains: Column, sample: i
     return FactorizationMachine.fit([np.frombuffer(t.as_buffer(), np.int32) for t in rows.column("terms")], rows.column("toxic").to_numpy())
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``docs`` with a column ``score`` (0 to 1), replacing one of that name.  A
+def score_toxicity(docs: DataFrame, model: FactorizationMachine, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name`` (0 to 1), replacing one of that name.  A
     null or empty text, or one without known terms, has the model's base rate."""
     place = {int(b): k for k, b in enumerate(model.buckets)}
 
@@ -124,8 +124,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
                         if features:
                             found.update(features)
                     out.append(model.score(sorted(found)))
-                yield part.append_column("score", pa.array(out, pa.float64()))
+                yield part.append_column(name, pa.array(out, pa.float64()))
 
-    rows = docs.drop("score")
+    rows = docs.drop(name)
     kinds = ", ".join(f"`{n}` {t}" for n, t in rows.dtypes)
-    return rows.mapInArrow(score, f"{kinds}, score double")
+    return rows.mapInArrow(score, f"{kinds}, `{name}` double")
