@@ -26,7 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject.  The model learns from
     the labelled rows of the given documents."""
     model = train_toxicity(docs, table(spark, sf_dir, "labels"), ~toxic_held_out())
-    return score_toxicity(docs, model).where(F.col("score") < THRESHOLD).drop("score")
+    score = "score"
+    while score in docs.columns:
+        score += "_"
+    return score_toxicity(docs, model, score).where(F.col(score) < THRESHOLD).drop(score)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -46,8 +49,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source weights ask for: left out, once or more."""
-    copies = small_side(stored(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "copies"))
-    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = mix_sources(docs, whole_rows=True).where("copies > 0")
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
