@@ -21,6 +21,8 @@ PIECES_PER_TASK = 250_000
 REMEMBERED = 200_000
 #: A single space between two visible characters: no token crosses it.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
+#: The vocabulary's special token and its id.
+END_MARK, END_MARK_ID = "<|endoftext|>", 50256
 #: How byte-level BPE splits texts into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -30,7 +32,7 @@ class WordTokens:
 
     Texts are split into words before bytes are merged, and a space belongs to
     the word after it, so each stretch between breaks has the same ids wherever
-    it stands.  Special tokens' strings count as ordinary text.
+    it stands.  ``END_MARK`` within a text is a token of its own.
     """
 
     def __init__(self, ranks: bytes):
@@ -59,6 +61,13 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        mark = np.array([END_MARK_ID], "<u4").tobytes()
+        between = [text.split(END_MARK) if END_MARK in text else [text] for text in texts]
+        parts = iter(self.encode_plain([part for parts in between for part in parts]))
+        return [mark.join(next(parts) for _ in text_parts) for text_parts in between]
+
+    def encode_plain(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts without ``END_MARK``."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split, new = [], set()

@@ -143,8 +143,7 @@ def test_tokens_equal_the_tokenizers():
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    texts = ["", " ", "a", " a  b", "it's, we're. ok.", ". , ., x.", "a \n b\n\nc", "tab\tx y", "é. 日本. 12, 3.", "<|endoftext|> x", "a\rb c\r\n d \r e", "x  y", *(t or "" for _, t in some_texts(5))]
+    texts = ["", " ", "a", " a  b", "it's, we're. ok.", ". , ., x.", "a \n b\n\nc", "tab\tx y", "é. 日本. 12, 3.", "<|endoftext|> x", "a <|endoftext|> b<|endoftext|><|endoftext|>", " \n<|endoftext|>\n z", "a\rb c\r\n d \r e", "x  y", *(t or "" for _, t in some_texts(5))]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         tokens = WordTokens(f.read())
     for _ in range(2):
