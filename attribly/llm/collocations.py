@@ -23,7 +23,7 @@ TRIE_PHRASES, SAMPLE_BYTES = 1 << 16, 1 << 24
 #: Bits of the filter as a power of two, and bytes of text whose keys one task sums up for it.
 FILTER_BITS, OWNER_BYTES = 27, 1 << 25
 #: Keys that a task gathers before it merges equal ones.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 
 STOP = np.zeros(256, bool)
 STOP[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -37,23 +37,27 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0], order[first]
 
 
-def phrase_keys(texts: pa.Array, langs: np.ndarray):
+def word_keys(texts: pa.Array, langs: np.ndarray):
     """Of each word of the texts, which have languages hashed to ``langs``: its key,
-    that of the two words from here, whether the next word belongs to the same
-    piece of text, its first byte and its end byte."""
+    whether the next word belongs to the same piece of text, its first byte and its end byte."""
     hashes, starts, ends, bounds = word_hashes(texts, lower=True, space=SPACE | STOP)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    ones = mix64(hashes ^ langs[text])
     stops = np.cumsum(STOP[text_bytes(texts)[0]], dtype=np.int32)[starts] if len(starts) else starts
-    joined = np.zeros(len(ones), bool)
+    joined = np.zeros(len(hashes), bool)
     joined[:-1] = (stops[1:] == stops[:-1]) & (text[1:] == text[:-1])
-    return ones, follow(ones, ones, 1), joined, starts, ends
+    return mix64(hashes ^ langs[text]), joined, starts, ends
 
 
-def follow(keys: np.ndarray, words: np.ndarray, distance: int) -> np.ndarray:
-    """Keys of the phrases extended by the word ``distance`` places later; the last ones mean nothing."""
-    with np.errstate(over="ignore"):
-        return mix64(keys * np.uint64(BASE) + np.roll(words, -distance))
+def phrase_keys(words: np.ndarray, joined: np.ndarray, longest: int):
+    """For each length up to ``longest``: the keys of the phrases that start at each word, and
+    which of them lie in one piece of text."""
+    keys, whole = words, np.ones(len(words), bool)
+    yield keys, whole
+    for distance in range(1, longest):
+        with np.errstate(over="ignore"):
+            keys = mix64(keys * np.uint64(BASE) + np.roll(words, -distance))
+        whole = whole & np.roll(joined, 1 - distance)
+        yield keys, whole
 
 
 class FrequentKeys:
@@ -68,8 +72,9 @@ class FrequentKeys:
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) != 0
 
 
-def frequent_keys(texts: DataFrame, min_count: int, size: int) -> FrequentKeys:
-    """Keys of words and of pairs of words that may occur ``min_count`` times.
+def frequent_keys(texts: DataFrame, min_count: int, size: int, longest: int, known: FrequentKeys | None = None) -> FrequentKeys:
+    """Keys of phrases up to ``longest`` words that may occur ``min_count`` times.  With
+    ``known``, which tells that of shorter ones, only phrases without rare parts are looked at.
 
     Each key belongs to an owner by its first bits.  Tasks send every owner the
     next 32 bits with counts up to 255; the owner adds them up.
@@ -93,8 +98,14 @@ def frequent_keys(texts: DataFrame, min_count: int, size: int) -> FrequentKeys:
         gathered, weights = [], []
         for batch in batches:
             for block in text_blocks(batch):
-                ones, twos, joined, _, _ = phrase_keys(block.column("text"), block.column("lang_hash").to_numpy().view(np.uint64))
-                keys, counts, _ = add_up(np.concatenate((ones, twos[joined])), np.ones(len(ones) + joined.sum(), np.int64))
+                words, joined, _, _ = word_keys(block.column("text"), block.column("lang_hash").to_numpy().view(np.uint64))
+                *shorter, (keys, whole) = phrase_keys(words, joined, longest)
+                if known:
+                    likely = known.test(shorter[-1][0])
+                    keys = keys[whole & likely & np.roll(likely, -1)]
+                else:
+                    keys = np.concatenate([keys[whole] for keys, whole in (*shorter, (keys, whole))])
+                keys, counts, _ = add_up(keys, np.ones(len(keys), np.int64))
                 gathered.append(keys), weights.append(counts)
                 if sum(map(len, gathered)) >= GATHERED:
                     yield flush()
@@ -115,7 +126,7 @@ def frequent_keys(texts: DataFrame, min_count: int, size: int) -> FrequentKeys:
     bits = np.zeros((1 << owner_bits, 1 << (FILTER_BITS - owner_bits - 3)), np.uint8)
     for owner, part in zip(parts.column("owner").to_pylist(), parts.column("bits").to_pylist()):
         bits[owner] = np.frombuffer(part, np.uint8)
-    return FrequentKeys(bits.ravel())
+    return FrequentKeys(bits.ravel() | known.bits if known else bits.ravel())
 
 
 class PhraseTrie:
@@ -129,7 +140,7 @@ class PhraseTrie:
         words, *_, bounds = word_hashes(phrases, lower=True)
         keys = mix64(words ^ np.repeat(langs, np.diff(bounds)))
         self.words, ids = np.unique(keys, return_inverse=True)
-        self.check = np.full(max(1 << 10, 32 * len(keys)), -1, np.int32)
+        self.check = np.full(max(1 << 10, 8 * len(keys)), -1, np.int32)
         self.base = np.zeros(len(self.check), np.int32)
         self.check[0], self.base[0] = 0, 1
         self.check[1 : len(self.words) + 1] = 0
@@ -154,7 +165,7 @@ class PhraseTrie:
                 if (self.check[places] < 0).all():
                     break
                 tries += 1
-                if tries % 1000 == 0:
+                if tries % 2000 == 0:
                     self.check = np.concatenate((self.check, np.full(len(self.check), -1, np.int32)))
                     self.base = np.concatenate((self.base, np.zeros(len(self.base), np.int32)))
             self.check[places], self.base[parents[group[0]]] = parents[group], base
@@ -202,25 +213,18 @@ def count_phrases(texts: DataFrame, frequent: FrequentKeys, trie: PhraseTrie, lo
         for batch in batches:
             for block in text_blocks(batch):
                 hashes = block.column("lang_hash").to_numpy().view(np.uint64)
-                ones, twos, joined, starts, ends = phrase_keys(block.column("text"), hashes)
+                ones, joined, starts, ends = word_keys(block.column("text"), hashes)
                 if not len(ones):
                     continue
                 data, bounds = text_bytes(block.column("text"))
                 text = np.searchsorted(bounds, starts, side="right") - 1
                 words = trie.word_ids(ones)
-                whole, states = np.ones(len(ones), bool), np.zeros(len(ones), np.int64)
-                key, likely = ones, frequent.test(ones)
-                pair = joined & frequent.test(twos)
-                for level in range(longest):
-                    if level:
-                        key = follow(key, ones, level)
-                        whole &= np.roll(joined, 1 - level)
-                        likely = whole & likely & np.roll(pair, 1 - level)
-                        states = np.where(whole & (states > 0), trie.step(states, np.roll(words, -level)), 0)
-                    else:
-                        states = trie.step(states, words)
+                states = np.zeros(len(ones), np.int64)
+                for level, (key, whole) in enumerate(phrase_keys(ones, joined, longest)):
+                    on = whole & (states > 0) if level else whole
+                    states = np.where(on, trie.step(states, np.roll(words, -level)), 0)
                     note(states)
-                    rest = np.flatnonzero(likely & (states == 0))
+                    rest = np.flatnonzero(whole & (states == 0) & frequent.test(key))
                     distinct, sums, first = add_up(key[rest], np.ones(len(rest), np.int64))
                     at = rest[first]
                     keys.append(distinct), counts.append(sums)
@@ -228,7 +232,7 @@ def count_phrases(texts: DataFrame, frequent: FrequentKeys, trie: PhraseTrie, lo
                 of_text = np.bincount(text, minlength=block.num_rows)
                 keys.append(mix64(hashes)), counts.append(of_text)
                 phrases.append(pa.array([""] * block.num_rows)), langs.append(block.column("lang"))
-                if sum(map(len, keys)) >= GATHERED // 4:
+                if sum(map(len, keys)) >= GATHERED // 2:
                     yield flush()
         if keys:
             yield flush()
@@ -253,14 +257,17 @@ def phrase_counts(documents: DataFrame, min_count: int = 10, longest: int = 3) -
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = documents.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    frequent = frequent_keys(texts, min_count, size)
+    frequent = frequent_keys(texts, min_count, size, min(longest, 2))
+    for length in range(3, longest + 1):
+        frequent = frequent_keys(texts, min_count, size, length, frequent)
 
-    def tidy(counted: DataFrame) -> DataFrame:
-        return counted.select("lang", F.regexp_replace("phrase", "[ \t]+", " ").alias("phrase"), "n")
+    def counted(texts: DataFrame, trie: PhraseTrie) -> DataFrame:
+        phrase = F.regexp_replace("phrase", "[ \t]+", " ").alias("phrase")
+        return count_phrases(texts, frequent, trie, longest).groupBy("state", "lang", phrase).agg(F.sum("n").alias("n"))
 
     nothing = PhraseTrie(pa.array([], pa.string()), np.empty(0, np.uint64))
-    sample = tidy(count_phrases(texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1), frequent, nothing, longest))
-    common = sample.where("phrase != ''").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "phrase").limit(TRIE_PHRASES)
+    sample = counted(texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1), nothing)
+    common = sample.where("phrase != ''").orderBy(F.desc("n"), "lang", "phrase").limit(TRIE_PHRASES)
     parts = set()
     for lang, phrase in common.select("lang", "phrase").toPandas().itertuples(index=False):
         words = phrase.split(" ")
@@ -270,10 +277,9 @@ def phrase_counts(documents: DataFrame, min_count: int = 10, longest: int = 3) -
     trie = PhraseTrie(head.column("phrase").combine_chunks(), head.column("lang_hash").to_numpy().view(np.uint64))
     names = documents.sparkSession.createDataFrame(head.select(["lang", "phrase"]).append_column("state", pa.array(trie.phrase_state)))
 
-    counted = stored(count_phrases(texts, frequent, trie, longest), "phrases")
-    in_trie = counted.where("state is not null").groupBy("state").agg(F.sum("n").alias("n")).join(F.broadcast(names), "state")
-    rest = tidy(counted.where("state is null"))
-    return in_trie.select("lang", "phrase", "n").unionByName(rest).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    counts = stored(counted(texts, trie).where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases")
+    in_trie = counts.where("state is not null").select("state", "n").join(F.broadcast(names), "state")
+    return in_trie.select("lang", "phrase", "n").unionByName(counts.where("state is null").select("lang", "phrase", "n"))
 
 
 def collocations(documents: DataFrame, min_count: int = 10, longest: int = 3, top: int = 2000, absorbed: int = 50) -> DataFrame:
@@ -304,12 +310,14 @@ def collocations(documents: DataFrame, min_count: int = 10, longest: int = 3, to
     score = F.call_function("div", wide["a"] * wide["a"] * F.lit(1_000_000), wide["l"] * wide["r"])
     best = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
-    inner = [(start, length) for length in range(2, longest) for start in range(1, longest - length + 2)]
-    inside = F.array_distinct(F.array(*[F.when(F.size("words") > length, F.when(F.size("words") >= start + length - 1, part(F.lit(start), F.lit(length)))) for start, length in inner])) if inner else F.array(F.lit(""))
-    longer = phrases.select("lang", F.explode(inside).alias("phrase"), "a").where("phrase is not null").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    inside = F.expr("flatten(transform(sequence(2, greatest(size(words) - 1, 2)), n -> transform(sequence(1, size(words) - n + 1), k -> array_join(slice(words, k, n), ' '))))")
+    longer = phrases.where("size(words) > 2").select("lang", F.explode(inside).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = best.join(longer, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < absorbed * F.col("a")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.select("lang", "phrase", "a", "cut.*").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language's phrases are ranked in 64 parts first, so that the last ranking sees few of them.
+    ranked = kept.select("lang", "phrase", "a", "cut.*", (F.xxhash64("phrase") % 64).alias("part"))
+    for keys in (("lang", "part"), ("lang",)):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("phrase = ''").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
