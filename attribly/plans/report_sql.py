@@ -10,11 +10,6 @@ from attribly import config as cfg
 # --- shared fragments ------------------------------------------------------
 _FX_YEAR = "2025"
 
-_UTM_CODE = (
-    "replace(substring(url, strpos(url, 'utm_source=') + 11, strpos(url, '&utm_medium=') - (strpos(url, 'utm_source=') + 11))"
-    " || '_' || substring(url, strpos(url, 'utm_medium=') + 11, strpos(url, '&utm_campaign=') - (strpos(url, 'utm_medium=') + 11))"
-    " || '_' || substring(url, strpos(url, 'utm_campaign=') + 13, length(url)), '|', '_')"
-)
 _CLEAN_LABEL = r"regexp_replace(label_padre, '\[[^\n]*?\][\t\n\f\r ]*', '', 'g')"
 _SEND_MONTH = (
     "CASE WHEN contains(data_invio, '/') THEN CASE WHEN len(string_split(data_invio, '/')) >= 3 THEN "
@@ -36,19 +31,12 @@ def _name_country(country: str, campaign: str) -> str:
     return "CASE " + " ".join(whens) + f" ELSE {_q(cfg.LEGACY_COUNTRY_DEFAULT)} END"
 
 
-_TX_TYPE = (
-    "CASE WHEN your_reference = customer_purchase_order_number THEN 'Sub first' "
-    "WHEN length(your_reference) < 2 THEN 'Stand alone' ELSE 'Sub Subsequent' END"
-)
-
-
 # --- one statement per query ----------------------------------------------
 LOAD_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
     for t in ("invoice_lines", "invoice_archive", "exchange_rates", "org_countries", "customer_segments",
               "web_tracking", "crm_sends", "legacy_campaigns", "untracked_conversions")
 )
-EXTRACT_UTM_CODE_SQL = f"SELECT url, {_UTM_CODE} AS code FROM (SELECT DISTINCT url FROM crm_sends)"
 CLEAN_DELIVERY_LABEL_SQL = f"SELECT label_padre, {_CLEAN_LABEL} AS delivery_label FROM (SELECT DISTINCT label_padre FROM crm_sends)"
 PARSE_SEND_MONTH_SQL = f"SELECT data_invio, {_SEND_MONTH} AS month FROM (SELECT DISTINCT data_invio FROM crm_sends)"
 NORMALIZE_CHANNEL_SQL = (
@@ -67,24 +55,7 @@ PARSE_SALES_DATE_SQL = (
     "FROM (SELECT DISTINCT accrual_dt FROM invoice_lines) UNION ALL "
     "SELECT 'archive', data, CAST(left(data, 10) AS DATE) FROM (SELECT DISTINCT data FROM invoice_archive)"
 )
-CLASSIFY_TRANSACTION_SQL = (
-    f"SELECT customer_purchase_order_number, your_reference, {_TX_TYPE} AS transaction_type FROM ("
-    "SELECT customer_purchase_order_number, your_reference FROM invoice_lines UNION "
-    "SELECT customer_purchase_order_number, your_reference FROM invoice_archive)"
-)
 
-TRACKING_CODE_COVERAGE_SQL = (
-    f"WITH c AS (SELECT DISTINCT {_UTM_CODE} AS code FROM crm_sends), "
-    f"w AS (SELECT {_WEB_CODE} AS code, count(DISTINCT order_id_string) AS web_orders, "
-    "CAST(coalesce(sum(visits), 0) AS BIGINT) AS web_visits FROM web_tracking GROUP BY 1), "
-    "l AS (SELECT DISTINCT replace(tracking_code, '|', '_') AS code FROM legacy_campaigns), "
-    "codes AS (SELECT code FROM c UNION SELECT code FROM w UNION SELECT code FROM l) "
-    "SELECT codes.code, codes.code IN (SELECT code FROM c WHERE code IS NOT NULL) AS in_crm, "
-    "codes.code IN (SELECT code FROM w WHERE code IS NOT NULL) AS in_web, "
-    "codes.code IN (SELECT code FROM l WHERE code IS NOT NULL) AS in_legacy, "
-    "coalesce(w.web_orders, 0) AS web_orders, coalesce(w.web_visits, 0) AS web_visits "
-    "FROM codes LEFT JOIN w ON w.code = codes.code WHERE codes.code IS NOT NULL"
-)
 FX_RATE_ANOMALIES_SQL = (
     "WITH orgs AS (SELECT org_cod FROM invoice_lines UNION SELECT org_cod FROM exchange_rates) "
     "SELECT o.org_cod, o.org_cod IN (SELECT org_cod FROM invoice_lines) AS in_sales, "

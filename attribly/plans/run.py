@@ -29,8 +29,8 @@ def run_report(
     (their values go to ``quarantine_path`` when given), and so does a month of
     whose revenue more than ``max_unattributed_share`` reaches no campaign; the
     published report then stays as it is.  The report is written
-    to ``output_path`` as Parquet partitioned by month, replacing the previous
-    run, and returned as read back from there.
+    to ``output_path`` month by month, replacing the previous
+    run once it is complete, and returned as read back from there.
     """
     sources = load_sources(spark, source_dir)
     ensure_valid(sources, quarantine_path)

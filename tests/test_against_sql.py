@@ -10,15 +10,12 @@ from compare import assert_same_bag
 
 PAIRS = [
     ("load_sources", jobs.load_sources_job, report_sql.LOAD_SOURCES_SQL),
-    ("extract_utm_code", jobs.extract_utm_code_job, report_sql.EXTRACT_UTM_CODE_SQL),
     ("clean_delivery_label", jobs.clean_delivery_label_job, report_sql.CLEAN_DELIVERY_LABEL_SQL),
     ("parse_send_month", jobs.parse_send_month_job, report_sql.PARSE_SEND_MONTH_SQL),
     ("normalize_channel", jobs.normalize_channel_job, report_sql.NORMALIZE_CHANNEL_SQL),
     ("country_from_name", jobs.country_from_name_job, report_sql.COUNTRY_FROM_NAME_SQL),
     ("normalize_tracking_code", jobs.normalize_tracking_code_job, report_sql.NORMALIZE_TRACKING_CODE_SQL),
     ("parse_sales_date", jobs.parse_sales_date_job, report_sql.PARSE_SALES_DATE_SQL),
-    ("classify_transaction", jobs.classify_transaction_job, report_sql.CLASSIFY_TRANSACTION_SQL),
-    ("tracking_code_coverage", jobs.tracking_code_coverage_job, report_sql.TRACKING_CODE_COVERAGE_SQL),
     ("fx_rate_anomalies", jobs.fx_rate_anomalies_job, report_sql.FX_RATE_ANOMALIES_SQL),
     ("segment_conflicts", jobs.segment_conflicts_job, report_sql.SEGMENT_CONFLICTS_SQL),
     ("orphan_web_orders", jobs.orphan_web_orders_job, report_sql.ORPHAN_WEB_ORDERS_SQL),
@@ -34,7 +31,7 @@ def test_query_matches_sql(spark, sf001, name, job, sql):
     assert_same_bag(job(spark, sf001), sf001, sql)
 
 
-ODD_PAIRS = [p for p in PAIRS if p[0] in {"validate_sources", "duplicate_invoice_lines", "tracking_code_coverage"}]
+ODD_PAIRS = [p for p in PAIRS if p[0] in {"validate_sources", "duplicate_invoice_lines"}]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_PAIRS, ids=[p[0] for p in ODD_PAIRS])

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from attribly.operators.code_repair import tracking_code_repair
 from attribly.operators.credit import campaign_returns, campaign_revenue_once, revenue_at_sale_rate
+from attribly.operators.diagnostics import tracking_code_coverage
 from attribly.operators.report_views import report_restatements
 from attribly.plans import jobs
 from attribly.plans.pipeline import ReportPipeline
 
+from fixtures import T, hit, legacy, send, sources, url
+
 D = dt.date
 INVOICE = "org_cod string, invoice_doc_no string, date date, netto double, "
 CODES = INVOICE + "codes array<struct<code:string>>"
@@ -117,3 +120,14 @@ def test_code_repair_finds_every_near_code(spark):
             same = sorted(k for d, k in near if d == least)
             expected[code] = (same[0], least, len(same), 5.0 if code == "b" else 0.0)
     assert {r.code: tuple(r)[1:] for r in tracking_code_repair(coverage, revenue).collect()} == expected
+
+
+def test_code_coverage(spark):
+    tables = sources(
+        spark,
+        crm_sends=[send("c", "l", "01/07/2024", T(2024, 7, 2), url(name), "Email", ("1",) * 6) for name in ("both", "sent", "sent")],
+        web_tracking=[hit("crm|email|both|", D(2024, 7, 1), "O1", 2, 0, "h1"), hit("crm_email_both", D(2024, 7, 1), "O1", 3, 0, "h2"), hit("lost", None, None, None, 0, "h3"), hit(None, None, "O2", 9, 0, "h4")],
+        legacy_campaigns=[legacy(D(2024, 1, 1), "c", "l", "crm|email|both", "Italy", "IT", None, ("1",) * 9)],
+    )
+    found = tracking_code_coverage(*(tables[name] for name in ("crm_sends", "web_tracking", "legacy_campaigns")))
+    assert {tuple(r) for r in found.collect()} == {("crm_email_both", True, True, True, 1, 5), ("crm_email_sent", True, False, False, 0, 0), ("lost", False, True, False, 0, 0)}
