@@ -68,7 +68,8 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def predict(rows: DataFrame, token_counts: DataFrame, priors: DataFrame) -> DataFrame:
-    """Most probable country per row, with its posterior probability."""
+    """Most probable country per row, with its posterior probability; no rows
+    when the model was trained on none."""
     prior_rows = priors.collect()  # one row per country: bounded by the country list
     vocab = token_counts.select("token").distinct().count()
     total_docs = sum(r["docs"] for r in prior_rows) or 1
@@ -79,7 +80,7 @@ def predict(rows: DataFrame, token_counts: DataFrame, priors: DataFrame) -> Data
             F.lit(-math.log(r["tokens"] + vocab + 1)).alias("log_unseen"),
         )
         for r in prior_rows
-    ])
+    ]).cast("array<struct<country:string,log_prior:double,log_unseen:double>>")
     keyed = rows.select(*ROW_KEY, tokens("campaign", "delivery_label", "tracking_code").alias("_tokens"))
     per_country = keyed.select(*ROW_KEY, F.size("_tokens").alias("_ntok"), F.explode(base).alias("c")).select(
         *ROW_KEY,

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from attribly.operators.approx import approx_orders_monthly, approx_web_orders_monthly
 from attribly.operators.chains import subscription_chain_roots
-from attribly.operators.country_model import country_inference, holdout_accuracy
+from attribly.operators.country_model import country_inference, holdout_accuracy, predict, train
 from attribly.operators.forecast import revenue_forecast
 from attribly.plans.pipeline import ReportPipeline
 from attribly.plans.storage import reliable_checkpoint
@@ -127,3 +127,8 @@ def test_cohorts_and_quality_gate_on_hand_computed_rows(spark):
     assert (gate["bad_values"], gate["worst_month"], round(gate["worst_share"], 6), gate["publish"]) == (0, dt.date(2024, 8, 1), round(99 / 204, 6), False)
     assert round(gate["unattributed_share"], 6) == round(99 / 324, 6)
     assert report_quality_gate(p).first()["publish"]
+
+
+def test_no_country_is_predicted_without_resolved_rows(spark):
+    rows = spark.createDataFrame([("BQ", "summer", "sale", "a_b_c", "NOT SET")], "source string, campaign string, delivery_label string, tracking_code string, rule_country string")
+    assert predict(rows, *train(rows.limit(0))).collect() == []
