@@ -1,12 +1,12 @@
-"""Revenue that adds up: every sale credited once, returned goods, and the rates of the day of sale."""
+"""Revenue that adds up: every sale credited once, returned goods, the rates of the day of sale, and whole subscriptions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attribly.config import DEFAULT_CONFIG, MEASURE_DDL, ReportConfig
-from attribly.functions import as_measure, average_rate, convert_to_euro, legacy_join_code, month_of_date
+from attribly.config import DEFAULT_CONFIG, MEASURE_DDL, TX_FIRST, ReportConfig
+from attribly.functions import as_measure, average_rate, convert_to_euro, legacy_join_code, month_of_date, transaction_type
 
 
 def org_rates(rates: DataFrame) -> DataFrame:
@@ -91,3 +91,28 @@ def revenue_at_sale_rate(matched: DataFrame, exchange_rates: DataFrame) -> DataF
         F.coalesce(F.sum(F.when(F.col("rate").isNotNull(), convert_to_euro(local, F.col("rate")))), zero).cast(MEASURE_DDL).alias("revenue"),
         F.coalesce(F.sum(F.when(F.col("rate").isNull(), local)), zero).cast(MEASURE_DDL).alias("unconverted_local"),
     )
+
+
+def subscription_value(sales: DataFrame, roots: DataFrame, order_codes: DataFrame, rates: DataFrame) -> DataFrame:
+    """Subscriptions per month of start and tracking code, with the revenue of
+    their first orders and of all renewals.
+
+    ``roots`` gives each order number the ``root_order`` of its chain.  A chain
+    is a subscription when its root order has a first subscription purchase.
+    It counts in full for each code of that order (NULL without one), whenever
+    its renewals fall and however many references lie between.
+    """
+    first = transaction_type("customer_purchase_order_number", "your_reference") == TX_FIRST
+    orders = sales.join(org_rates(rates), "org_cod", "left").groupBy(F.col("customer_purchase_order_number").alias("order_number")).agg(
+        F.sum(_euros()).alias("euros"), F.min("date").alias("date"), F.max(first).alias("first")
+    )
+    root = F.col("order_number") == F.col("root_order")
+    chains = orders.join(roots, "order_number").groupBy("root_order").agg(
+        F.max(F.when(root, F.col("first"))).alias("subscription"), F.min(F.when(root, F.col("date"))).alias("start"),
+        F.count(F.when(~root, 1)).alias("renewals"), F.sum(F.when(root, F.col("euros"))).alias("first_revenue"), F.sum(F.when(~root, F.col("euros"))).alias("renewal_revenue"),
+    ).where("subscription")
+    codes = order_codes.where("order_id_string is not null and code is not null").select(F.col("order_id_string").alias("root_order"), "code").distinct()
+    return chains.join(codes, "root_order", "left").groupBy(month_of_date("start").alias("start_month"), "code").agg(
+        F.count(F.lit(1)).alias("subscriptions"), F.sum("renewals").alias("renewals"),
+        F.coalesce(F.sum("first_revenue"), F.lit(0.0)).alias("first_revenue"), F.coalesce(F.sum("renewal_revenue"), F.lit(0.0)).alias("renewal_revenue"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -333,3 +335,29 @@ def late_arrival_profile(web_tracking: DataFrame, crm_sends: DataFrame) -> DataF
         F.count(F.when(F.col("delay") > 7, 1)).alias("late_rows"),
         F.max("delay").cast("int").alias("max_delay"),
     )
+
+
+def source_arrival_gaps(arrivals: dict[str, DataFrame], days: int = 28) -> DataFrame:
+    """Rows that each source delivered per calendar day, and whether that is a gap:
+    fewer than half the median of the ``days`` days before.
+
+    ``arrivals`` maps a source's name to its arrival times (one column).  Days
+    without any arrival have a row too.  The first ``days`` days have nothing to
+    compare with and are never gaps; ``gap_days`` counts the gaps in a row.
+    """
+    daily = [
+        rows.select(F.lit(source).alias("source"), F.to_date(rows.columns[0]).alias("day")).where("day is not null")
+        .groupBy("source", "day").agg(F.count(F.lit(1)).alias("rows"))
+        for source, rows in arrivals.items()
+    ]
+    counts = reduce(DataFrame.unionByName, daily)
+    # Days without a row count as 0: each day also brings the empty days up to the next one.
+    in_order = Window.partitionBy("source").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.col("day"))
+    filled = counts.withColumn("until", until).select("source", F.explode(F.sequence("day", "until")).alias("at"), "day", "rows")
+    filled = filled.select("source", F.col("at").alias("day"), F.when(F.col("at") == F.col("day"), F.col("rows")).otherwise(F.lit(0)).alias("rows"))
+    before = in_order.rowsBetween(-days, -1)
+    judged = filled.withColumn("expected", F.when(F.row_number().over(in_order) > days, F.percentile("rows", F.lit(0.5)).over(before)))
+    judged = judged.withColumn("gap", F.coalesce(F.col("rows") < F.col("expected") / 2, F.lit(False)))
+    last_good = F.max(F.when(~F.col("gap"), F.col("day"))).over(in_order)
+    return judged.withColumn("gap_days", F.datediff("day", last_good).cast("bigint"))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attribly.config import DEFAULT_CONFIG, ReportConfig
-from attribly.operators import code_repair, columns, credit, diagnostics, report_views, sales, web
+from attribly.operators import buyers, campaign_history, chains, code_repair, columns, credit, diagnostics, report_views, sales, web
 from attribly.plans.pipeline import ReportPipeline
-from attribly.plans.storage import materialize
+from attribly.plans.storage import materialize, reliable_checkpoint
 from attribly.sources import load_sources, source_row_counts
+from attribly.sources.schemas import ARRIVAL_COLUMNS
 
 
 def _pipeline(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> ReportPipeline:
@@ -395,3 +396,48 @@ def tracking_code_repair_job(spark: SparkSession, source_dir: str, config: Repor
     coverage = diagnostics.tracking_code_coverage(*(p.sources[name] for name in ("crm_sends", "web_tracking", "legacy_campaigns")))
     revenue = p.revenue_monthly.where(F.col("month") >= F.lit(config.cutover))
     return code_repair.tracking_code_repair(coverage, revenue, materialize)
+
+
+def subscription_value_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _single(spark, source_dir, config)
+    roots = chains.subscription_chain_roots(p.sources["invoice_lines"], p.sources["invoice_archive"], reliable_checkpoint)
+    return credit.subscription_value(p.stitch_sales, roots, web.order_code_pairs(p.sources["web_tracking"]), p.fx_rates)
+
+
+# --- buyers and the life of campaigns ----------------------------------------
+def _code_buyers(spark: SparkSession, source_dir: str, config: ReportConfig) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return buyers.code_buyers(src["invoice_lines"], web.order_code_pairs(src["web_tracking"]), config)
+
+
+def campaign_buyers_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stores one summary per code and month and answers every period from them."""
+    summaries = reliable_checkpoint(buyers.buyer_summaries(_code_buyers(spark, source_dir, config)), "buyer_summaries")
+    return buyers.buyers_by_period(summaries)
+
+
+def campaign_overlap_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return buyers.campaign_overlap(_code_buyers(spark, source_dir, config), materialize)
+
+
+def expected_campaign_revenue_job(
+    spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG, last_month: dt.date = dt.date(2025, 6, 1)
+) -> DataFrame:
+    """Revenue that campaigns will have earned, judged from sales up to ``last_month``, the last full month."""
+    p = _pipeline(spark, source_dir, config)
+    return campaign_history.expected_campaign_revenue(p.crm_monthly, p.revenue_monthly, p.revenue_by_type, last_month, materialize, config)
+
+
+def send_to_purchase_delay_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    p = _single(spark, source_dir, config)
+    coded = sales.with_order_codes(p.stitch_sales, web.order_code_pairs(p.sources["web_tracking"]))
+    return campaign_history.send_to_purchase_delay(coded, p.latest_upload, config)
+
+
+def click_rate_breaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return campaign_history.click_rate_breaks(_single(spark, source_dir).crm_monthly)
+
+
+def source_arrival_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return diagnostics.source_arrival_gaps({name: src[name].select(column) for name, column in ARRIVAL_COLUMNS.items()})
