@@ -26,3 +26,18 @@ NOTICES = {
 
 #: Phrases that name a licence.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
+#: Short lines that state other licences.
+LINES = {
+    "cc by": "cc-by",
+    "cc by sa": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "cc by nc": "cc-by-nc",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "cc0": "cc0",
+    "bsd license": "bsd",
+    "lesser general public license": "lgpl",
+    "affero general public license": "agpl",
+    "mozilla public license": "mpl",
+}

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from attribly.llm.common import text_blocks
-from attribly.llm.license_texts import NOTICES, PHRASES
+from attribly.llm.license_texts import LINES, NOTICES, PHRASES
 
 #: Shortest match with a notice, in words, that counts.
 SHORTEST = 8
@@ -21,16 +21,23 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class SuffixAutomaton:
-    """Generalised suffix automaton of token lists.  A state knows, for each list
-    that holds its words, the place after their first occurrence there."""
+    """Generalised suffix automaton of token lists: long texts, of which parts
+    count, and short phrases, which count as a whole.
 
-    def __init__(self, texts: dict[str, list[bytes]]):
+    A state knows, for each text that holds its words, the place after their
+    first occurrence there, and which phrases its words end with.
+    """
+
+    def __init__(self, texts: dict[str, list[bytes]], phrases: list[list[bytes]] = ()):
         self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.length, self.ends = [-1], [0], [{}]
-        for label, words in texts.items():
+        self.link, self.length = [-1], [0]
+        for words in (*texts.values(), *phrases):
             last = 0
             for word in words:
                 last = self._extend(last, word)
+        # States are split while texts are added, so places are noted at the end.
+        self.ends: list[dict[str, int]] = [{} for _ in self.next]
+        for label, words in texts.items():
             state = length = 0
             for place, word in enumerate(words, 1):
                 state, length = self.step(state, length, word)
@@ -38,12 +45,19 @@ class SuffixAutomaton:
                 while s > 0 and label not in self.ends[s]:
                     self.ends[s][label] = place
                     s = self.link[s]
+        self.phrases: list[list[tuple[int, int]]] = [[] for _ in self.next]  # length and number of each phrase
+        for number, words in enumerate(phrases):
+            state = length = 0
+            for word in words:
+                state, length = self.step(state, length, word)
+            self.phrases[state].append((length, number))
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            self.phrases[state] += self.phrases[self.link[state]]
 
     def _add(self, length: int, moves: dict[bytes, int], link: int) -> int:
         self.next.append(moves)
         self.link.append(link)
         self.length.append(length)
-        self.ends.append({})
         return len(self.next) - 1
 
     def _split(self, state: int, word: bytes, onward: int) -> int:
@@ -75,18 +89,30 @@ class SuffixAutomaton:
         onward = self.next[state].get(word)
         return (0, 0) if onward is None else (onward, length + 1)
 
-    def matches(self, words: list[bytes], shortest: int) -> list[tuple[int, int, dict[str, int]]]:
-        """Longest matches: first word, end, and the end in each text that holds them."""
-        out, state, length = [], 0, 0
+    def matches(self, words: list[bytes], shortest: int) -> tuple[list[tuple[int, int, dict[str, int]]], list[tuple[int, int, int]]]:
+        """Longest matches of at least ``shortest`` words (first word, end, and the end
+        in each text that holds them) and all phrases (first word, end, number)."""
+        out, found, state, length = [], [], 0, 0
         for place, word in enumerate(words):
-            before = (place - length, place, state)
-            state, new = self.step(state, length, word)
-            if new != length + 1 and length >= shortest:
-                out.append((before[0], before[1], self.ends[before[2]]))
-            length = new
+            before, reached = state, length
+            state, length = self.step(state, length, word)
+            if length != reached + 1 and reached >= shortest:
+                out.append((place - reached, place, self.ends[before]))
+            if self.phrases[state]:
+                found += [(place + 1 - size, place + 1, number) for size, number in self.phrases[state] if size <= length]
         if length >= shortest:
             out.append((len(words) - length, len(words), self.ends[state]))
-        return out
+        return out, found
+
+
+def outermost(places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Places (first word, end, number) that lie in no other one."""
+    out, reached = [], 0
+    for place in sorted(places, key=lambda p: (p[0], -p[1])):
+        if place[1] > reached:
+            out.append(place)
+            reached = place[1]
+    return out
 
 
 def chained(matches: list[tuple[int, int, dict[str, int]]], sizes: dict[str, int]) -> list[tuple[str, int, int, float]]:
@@ -106,25 +132,25 @@ def chained(matches: list[tuple[int, int, dict[str, int]]], sizes: dict[str, int
     return out + [(label, a, b, covered / sizes[label]) for label, (a, b, _, covered) in open_.items()]
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, phrases: dict[str, str] = PHRASES) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, phrases: dict[str, str] = PHRASES, lines: dict[str, str] = LINES) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``n_words``; of the places of ``phrases`` their
     number ``n_base``, ``first_word``, ``last_word`` and ``base_labels``; all ``labels``; a
     ``score``; and the ``spans`` of notices (label, first word, end, covered share).
 
-    A notice gives its label if at least half of it is there, in order.  The
-    score is the largest covered share, or 1 where a phrase names a licence.
-    A null or empty text has no words, no labels and a score of 0.
+    A notice gives its label if at least half of it is there, in order.  One of
+    ``lines`` gives its label where it stands in no longer line ("CC BY-NC" isn't
+    "CC BY").  The score is the largest covered share, or 1 where a phrase or
+    line names a licence.  A null or empty text has no words, no labels and a
+    score of 0.  Repeated rows are scanned and returned each on its own.
     """
     texts = {label: words_of(text) for label, text in notices.items()}
-    automaton, sizes = SuffixAutomaton(texts), {label: len(words) for label, words in texts.items()}
-    split = [(words_of(phrase), label) for phrase, label in phrases.items()]
-    # Every match of the shortest length holds one of these words, so documents without them need no scan.
+    named = [(words_of(name), label) for name, label in (*phrases.items(), *lines.items())]
+    automaton, sizes = SuffixAutomaton(texts, [words for words, _ in named]), {label: len(words) for label, words in texts.items()}
+    # Every phrase and every match of the shortest length holds one of these words, so documents without them need no scan.
     anchors: set[bytes] = set()
-    for words in texts.values():
-        for k in range(len(words) - SHORTEST + 1):
-            if anchors.isdisjoint(words[k : k + SHORTEST]):
-                anchors.add(max(words[k : k + SHORTEST], key=len))
-    lasts = {words[-1] for words, _ in split}
+    for part in [words for words, _ in named] + [words[k : k + SHORTEST] for words in texts.values() for k in range(len(words) - SHORTEST + 1)]:
+        if anchors.isdisjoint(part):
+            anchors.add(max(part, key=len))
 
     def scan(batches):
         for batch in batches:
@@ -132,17 +158,15 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, phrases: d
                 rows = []
                 for text in part.column("text").to_pylist():
                     words = words_of(text)
-                    present = set(words)
-                    places = [] if lasts.isdisjoint(present) else [
-                        (k - len(p) + 1, label) for k, w in enumerate(words) if w in lasts for p, label in split if k + 1 >= len(p) and words[k - len(p) + 1 : k + 1] == p
-                    ]
-                    spans = [] if anchors.isdisjoint(present) else chained(automaton.matches(words, SHORTEST), sizes)
-                    base = {label for _, label in places}
-                    starts = [start for start, _ in places]
+                    matches, places = ([], []) if anchors.isdisjoint(words) else automaton.matches(words, SHORTEST)
+                    spans = chained(matches, sizes)
+                    starts = [first for first, _, number in places if number < len(phrases)]
+                    base = {named[number][1] for _, _, number in places if number < len(phrases)}
+                    stated = base | {named[number][1] for _, _, number in outermost([p for p in places if p[2] >= len(phrases)])}
                     rows.append((
-                        len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
-                        ",".join(sorted(base | {s[0] for s in spans if s[3] >= COVERED})),
-                        1.0 if base else min(1.0, max((s[3] for s in spans), default=0.0)),
+                        len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
+                        ",".join(sorted(stated | {s[0] for s in spans if s[3] >= COVERED})),
+                        1.0 if stated else min(1.0, max((s[3] for s in spans), default=0.0)),
                         [dict(zip(("label", "first", "end", "covered"), s)) for s in spans],
                     ))
                 kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("end", pa.int64()), ("covered", pa.float64())]))]

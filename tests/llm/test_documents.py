@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attribly.llm.exact_dedup import exact_dedup, golomb_decode, golomb_encode
-from attribly.llm.licenses import scan_licenses
+from attribly.llm.licenses import SuffixAutomaton, scan_licenses
 from attribly.llm.license_texts import NOTICES
 from attribly.llm.mixing import mix_sources
 from attribly.llm.ngram_join import similar_documents, sketch_keys
@@ -205,3 +205,32 @@ def test_licenses(documents):
     assert (rows[2].labels, len(rows[2].spans)) == ("", 1)
     assert (rows[3].base_labels, rows[3].n_base, rows[3].first_word, rows[3].last_word) == ("gpl,mit", 2, 1, 4)
     assert (rows[4].n_words, rows[4].score, rows[5].n_base) == (0, 0.0, 0)
+
+
+def test_short_licence_lines(documents):
+    """The lines are made up for the test."""
+    rows = [(1, "Licensed under CC BY-NC 4.0."), (2, "CC BY, or cc-by-sa"), (3, "GNU Lesser General Public License"), (4, "by cc"), (4, "by cc")]
+    found = [(r.doc_id, r.base_labels, r.labels, r.n_base) for r in scan_licenses(documents(rows)).collect()]
+    assert sorted(found) == [(1, "", "cc-by-nc", 0), (2, "", "cc-by,cc-by-sa", 0), (3, "gpl", "gpl,lgpl", 1), (4, "", "", 0), (4, "", "", 0)]
+
+
+def test_automaton_finds_all_that_plain_search_finds():
+    rng = random.Random(12)
+
+    def some(low, high):
+        return [rng.choice((b"a", b"b", b"c")) for _ in range(rng.randint(low, high))]
+
+    for _ in range(300):
+        texts, phrases, words = {"x": some(4, 14), "y": some(4, 14)}, [some(1, 4) for _ in range(4)], some(0, 30)
+        automaton = SuffixAutomaton(texts, phrases)
+        matches, places = automaton.matches(words, 3)
+        assert sorted(places) == sorted((k, k + len(p), n) for n, p in enumerate(phrases) for k in range(len(words) - len(p) + 1) if words[k : k + len(p)] == p)
+
+        def ends(part):
+            found = {label: [k + len(part) for k in range(len(t) - len(part) + 1) if t[k : k + len(part)] == part] for label, t in texts.items()}
+            return {label: at[0] for label, at in found.items() if at}
+
+        known = {label: t for label, t in (*texts.items(), *enumerate(phrases))}
+        longest = [max((n for n in range(k + 1) if any(words[k - n : k] == t[i : i + n] for t in known.values() for i in range(len(t) - n + 1))), default=0) for k in range(len(words) + 1)]
+        stops = [k for k in range(1, len(words) + 1) if longest[k] >= 3 and (k == len(words) or longest[k + 1] != longest[k] + 1)]
+        assert matches == [(k - longest[k], k, ends(words[k - longest[k] : k])) for k in stops]
