@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attribly.llm.common import mix64, stored, text_blocks
-from attribly.llm.words import window_hashes, word_hashes
+from attribly.llm.words import BASE, window_hashes, word_hashes
 
 #: Bytes of text whose windows one owner compares at once.
 TEXT_PER_OWNER = 4 << 20
@@ -80,6 +80,10 @@ def remove_repeats(docs: DataFrame, width: int = 13, text_per_owner: int = TEXT_
                 smallest[order] = ids[order][np.flatnonzero(fresh)][np.cumsum(fresh) - 1] if len(order) else ids
                 known = ids > smallest
                 owners = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+                # Windows known to repeat need no owner of their hash and pass through any: dealt by
+                # document and place, a passage that all documents share spreads over all owners.
+                relays = mix64(ids.view(np.uint64) + (places >> 12).view(np.uint64) * np.uint64(BASE)) % np.uint64(1 << bits)
+                owners = np.where(known, relays.astype(np.int64), owners)
                 by_owner = np.argsort(owners, kind="stable")
                 cuts = np.searchsorted(owners[by_owner], np.arange((1 << bits) + 1))
                 out = []
