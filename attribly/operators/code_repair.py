@@ -31,15 +31,18 @@ def tracking_code_repair(coverage: DataFrame, revenue: DataFrame, materialize=la
     must hold the same digits, since numbers tell campaigns apart.  ``coverage``
     says which codes campaigns have, ``revenue`` is monthly.  The join runs on
     digits and a shared remainder (:func:`deletion_keys`), so that only similar
-    codes meet; codes that compare alike are one row there.
+    codes meet; codes that compare alike are one row there.  A code has hundreds of
+    remainders, which Spark's size estimates miss, so the join is told to shuffle them.
     """
     known = F.col("in_crm") | F.col("in_legacy")
     text = F.lower("code")
     texts = materialize(coverage.select("code", known.alias("known"), F.when(known, F.substring_index(text, "&", 1)).otherwise(text).alias("text")))
-    groups = texts.groupBy("text", "known").agg(F.min("code").alias("first_code"), F.count(F.lit(1)).alias("n"))
+    # A few MB of codes become GBs of remainders: a fixed number of parts keeps Spark from merging them into one task.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = texts.repartition(parts, "text").groupBy("text", "known").agg(F.min("code").alias("first_code"), F.count(F.lit(1)).alias("n"))
     keyed = groups.select("text", "known", F.regexp_replace("text", "[^0-9]", "").alias("digits"), F.explode(deletion_keys(F.col("text"))).alias("key"))
     lost, found = keyed.where("not known"), keyed.where("known").select("digits", "key", F.col("text").alias("known_text"))
-    pairs = lost.join(found, ["digits", "key"]).select("text", "known_text").distinct().withColumn("distance", F.levenshtein("text", "known_text")).where(F.col("distance") <= MAX_DISTANCE)
+    pairs = lost.join(found.hint("merge"), ["digits", "key"]).select("text", "known_text").distinct().withColumn("distance", F.levenshtein("text", "known_text")).where(F.col("distance") <= MAX_DISTANCE)
     names = groups.where("known").select(F.col("text").alias("known_text"), "first_code", "n")
     nearest = pairs.join(names, "known_text").groupBy("text", "distance").agg(F.min("first_code").alias("repaired_code"), F.sum("n").alias("candidates"))
     best = nearest.groupBy("text").agg(F.min_by(F.struct("distance", "repaired_code", "candidates"), "distance").alias("best"))

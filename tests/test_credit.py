@@ -122,6 +122,15 @@ def test_code_repair_finds_every_near_code(spark):
     assert {r.code: tuple(r)[1:] for r in tracking_code_repair(coverage, revenue).collect()} == expected
 
 
+def test_code_repair_never_broadcasts_the_remainders(spark):
+    coverage = spark.createDataFrame([("mail_1", True, False), ("mial_1", False, False)], "code string, in_crm boolean, in_legacy boolean")
+    repaired = tracking_code_repair(coverage, spark.createDataFrame([("mial_1", 2)], "code string, revenue int"))
+    plan = repaired._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [digits#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert [tuple(r) for r in repaired.collect()] == [("mial_1", "mail_1", 2, 1, 2.0)]
+
+
 def test_code_coverage(spark):
     tables = sources(
         spark,
