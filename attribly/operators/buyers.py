@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from attribly.config import DEFAULT_CONFIG, ReportConfig
 from attribly.functions import current_sales_day, month_of_date
 from attribly.operators.columns import filter_sales
-from attribly.operators.sales import with_order_codes
+from attribly.operators.sales import frequent_order_ids, with_order_codes
 
 #: Theta sketches keep up to 2^14 hashes: exact below that, a standard error of 0.8% above.
 LG_ENTRIES = 14
@@ -30,7 +30,8 @@ def code_buyers(invoice_lines: DataFrame, order_codes: DataFrame, config: Report
     orders = lines.groupBy("customer_purchase_order_number", "your_reference", "sold_to", month_of_date("date").alias("month")).agg(
         F.min("invoice_doc_no").alias("invoice_doc_no"), F.min("date").alias("date")
     )
-    return with_order_codes(orders, order_codes).select("sold_to", "month", F.array_distinct(F.transform("codes", lambda m: m["code"])).alias("codes"))
+    coded = with_order_codes(orders, order_codes, frequent_order_ids(invoice_lines))
+    return coded.select("sold_to", "month", F.array_distinct(F.transform("codes", lambda m: m["code"])).alias("codes"))
 
 
 def buyer_summaries(buyers: DataFrame) -> DataFrame:

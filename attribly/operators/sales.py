@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attribly.config import DEFAULT_CONFIG, MEASURE_DDL, ReportConfig
@@ -18,6 +21,9 @@ from attribly.functions import (
 from attribly.operators.columns import filter_sales
 from attribly.operators.sets import bounded_broadcast
 
+#: So many order ids at most count as frequent; the invoices of each are dealt over so many parts.
+FREQUENT_IDS, ID_PARTS = 100, 256
+
 
 def segment_copies(customer_segments: DataFrame) -> DataFrame:
     """Per segment code, the number of distinct (code, description, level)
@@ -87,7 +93,19 @@ def stitch_sales(
     )
 
 
-def with_order_codes(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
+def frequent_order_ids(*invoices: DataFrame) -> list[str]:
+    """Order numbers and references that a large share of the invoices carry, such
+    as a marketplace account or the ``-`` of stand-alone orders; :data:`FREQUENT_IDS` at most.
+
+    Runs one aggregation over these two columns.  The counts are estimates: the ids
+    only say how :func:`with_order_codes` deals out its rows, never what it returns.
+    """
+    ids = reduce(DataFrame.unionAll, (df.select(F.explode(F.array("customer_purchase_order_number", "your_reference")).alias("id")) for df in invoices))
+    top = ids.where(F.col("id").isNotNull()).agg(F.expr(f"approx_top_k(id, {FREQUENT_IDS}, {100 * FREQUENT_IDS})").alias("top"))
+    return [t["item"] for t in top.first()["top"]]
+
+
+def with_order_codes(invoices: DataFrame, order_codes: DataFrame, frequent: Sequence[str] | None = None) -> DataFrame:
     """Each invoice total with ``codes``, an entry for each web order code it matches.
 
     An invoice matches a map row whose order id equals its order number or its
@@ -98,32 +116,44 @@ def with_order_codes(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
     codes of one order are the distinct campaign codes its web hits carried
     (a set, built map-side, so ``order_codes`` may also be the raw, repeated
     pairs of the web export; a NULL code is kept inside its struct).
+
+    Invoices of a ``frequent`` order id are dealt over :data:`ID_PARTS` parts, each
+    with its own copy of that order's codes, so that no task gets them all.  Without
+    ``frequent``, the ids are looked up in ``invoices`` (:func:`frequent_order_ids`).
     """
+    if frequent is None:
+        frequent = frequent_order_ids(invoices)
     codes = (
         order_codes.where(F.col("order_id_string").isNotNull())
         .groupBy("order_id_string")
         .agg(F.collect_set(F.struct("code")).alias("codes"))
     )
-    by_order = codes.select(F.col("order_id_string").alias("_oid1"), F.col("codes").alias("_codes1"))
-    by_ref = codes.select(F.col("order_id_string").alias("_oid2"), F.col("codes").alias("_codes2"))
+    parts = F.when(F.col("order_id_string").isin(frequent), F.sequence(F.lit(0), F.lit(ID_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    codes = codes.withColumn("part", F.explode(parts))
+    by_order = codes.select(F.col("order_id_string").alias("_oid1"), F.col("part").alias("_part1"), F.col("codes").alias("_codes1"))
+    by_ref = codes.select(F.col("order_id_string").alias("_oid2"), F.col("part").alias("_part2"), F.col("codes").alias("_codes2"))
     order_no, ref = F.col("customer_purchase_order_number"), F.col("your_reference")
-    j = invoices.join(by_order, order_no == F.col("_oid1"), "left")
+
+    def part(order_id: Column) -> Column:
+        return F.when(order_id.isin(frequent), F.pmod(F.hash("invoice_doc_no", "date"), F.lit(ID_PARTS))).otherwise(0)
+
+    j = invoices.join(by_order, (order_no == F.col("_oid1")) & (part(order_no) == F.col("_part1")), "left")
     # Rows whose reference cannot match (NULL, or equal to the order number)
     # get a per-invoice stand-in key that the join condition rejects, so they
     # spread over all partitions instead of piling up on the NULL key's one.
     probes = ref.isNotNull() & ~ref.eqNullSafe(order_no)
     probe_key = F.when(probes, ref).otherwise(F.concat_ws("\u0001", F.lit(""), "invoice_doc_no", "date"))
     j = j.withColumn("_probes", probes).withColumn("_ref_key", probe_key)
-    j = j.join(by_ref, (F.col("_ref_key") == F.col("_oid2")) & F.col("_probes"), "left")
+    j = j.join(by_ref, (F.col("_ref_key") == F.col("_oid2")) & (part(F.col("_ref_key")) == F.col("_part2")) & F.col("_probes"), "left")
     empty = F.array().cast("array<struct<code:string>>")
     matched = F.concat(F.coalesce("_codes1", empty), F.coalesce("_codes2", empty))
     return j.select(*invoices.columns, matched.alias("codes"))
 
 
-def match_orders(invoices: DataFrame, order_codes: DataFrame) -> DataFrame:
+def match_orders(invoices: DataFrame, order_codes: DataFrame, frequent: Sequence[str] | None = None) -> DataFrame:
     """Each invoice total once per code of the web order it belongs to, or once
     with a NULL code when it matches none (see :func:`with_order_codes`)."""
-    coded = with_order_codes(invoices, order_codes)
+    coded = with_order_codes(invoices, order_codes, frequent)
     return coded.select(*invoices.columns, F.explode_outer("codes").alias("_m")).select(*invoices.columns, F.col("_m.code").alias("code"))
 
 

@@ -365,7 +365,7 @@ def subscription_chain_roots_job(spark: SparkSession, source_dir: str) -> DataFr
 # --- revenue that adds up ----------------------------------------------------
 def campaign_revenue_once_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _pipeline(spark, source_dir, config)
-    coded = sales.with_order_codes(p.stitch_sales, web.order_code_pairs(p.sources["web_tracking"]))
+    coded = sales.with_order_codes(p.stitch_sales, web.order_code_pairs(p.sources["web_tracking"]), p.frequent_order_ids)
     return credit.campaign_revenue_once(coded, p.crm_monthly, p.sources["legacy_campaigns"], p.fx_rates, config)
 
 
@@ -373,7 +373,7 @@ def campaign_returns_job(spark: SparkSession, source_dir: str, config: ReportCon
     p = _single(spark, source_dir, config)
     tables = [p.sources[name] for name in ("invoice_lines", "invoice_archive", "customer_segments")]
     returned = sales.stitch_sales(*tables, config, segments_row_bound=p.segment_rows, returns=True)
-    returned = sales.match_orders(returned, web.order_code_pairs(p.sources["web_tracking"]))
+    returned = sales.match_orders(returned, web.order_code_pairs(p.sources["web_tracking"]), p.frequent_order_ids)
     return credit.campaign_returns(p.match_orders, returned, p.fx_rates)
 
 
@@ -430,7 +430,7 @@ def expected_campaign_revenue_job(
 
 def send_to_purchase_delay_job(spark: SparkSession, source_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     p = _single(spark, source_dir, config)
-    coded = sales.with_order_codes(p.stitch_sales, web.order_code_pairs(p.sources["web_tracking"]))
+    coded = sales.with_order_codes(p.stitch_sales, web.order_code_pairs(p.sources["web_tracking"]), p.frequent_order_ids)
     return campaign_history.send_to_purchase_delay(coded, p.latest_upload, config)
 
 

@@ -133,11 +133,16 @@ class ReportPipeline:
             segments_row_bound=self.segment_rows,
         )
 
+    @cached_property
+    def frequent_order_ids(self) -> list[str]:
+        """Read from the raw extracts, which costs less than summing up the invoices for it."""
+        return sales.frequent_order_ids(self.sources["invoice_lines"], self.sources["invoice_archive"])
+
     @cached_property
     def match_orders(self) -> DataFrame:
         # The raw (order, code) pairs: the match builds each order's code set
         # in one aggregation instead of a distinct followed by a grouping.
-        return sales.match_orders(self.stitch_sales, web.order_code_pairs(self.sources["web_tracking"]))
+        return sales.match_orders(self.stitch_sales, web.order_code_pairs(self.sources["web_tracking"]), self.frequent_order_ids)
 
     @cached_property
     def rated_sales(self) -> DataFrame:

@@ -138,6 +138,27 @@ def test_null_campaign_row_is_dropped_when_conflicts_exist(spark):
     assert all(r["campaign"] == "A" for r in out) and len(out) == 3
 
 
+def test_invoices_of_a_frequent_order_id_are_dealt_over_tasks(spark):
+    """Marketplace orders share one number, stand-alone ones one reference."""
+    rows = [("MKT" if i % 2 else f"O{i}", f"I{i}", "-" if i % 3 else f"O{i}") for i in range(1200)]
+    invoices = spark.createDataFrame(rows, "customer_purchase_order_number string, invoice_doc_no string, your_reference string").withColumn("date", F.lit(D(2024, 8, 1)))
+    codes = spark.createDataFrame([("MKT", "a"), ("MKT", "b"), ("-", "c"), ("O3", "d")], "order_id_string string, code string")
+    assert set(sales.frequent_order_ids(invoices)) >= {"MKT", "-"}
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in fixed}
+    try:
+        for key, value in fixed.items():
+            spark.conf.set(key, value)
+        got = sales.with_order_codes(invoices, codes).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    wanted = {"MKT": {"a", "b"}, "-": {"c"}, "O3": {"d"}}
+    assert {r.invoice_doc_no: sorted(m.code for m in r.codes) for r in got} == {i: sorted(wanted.get(o, set()) | wanted.get(ref, set())) for o, i, ref in rows}
+    tasks = [r.task for r in got if r.your_reference == "-"]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
+
+
 ORDER_IDS = st.sampled_from(["O1", "O2", "O3", "", None])
 
 
