@@ -9,8 +9,9 @@ from attribly.config import DEFAULT_CONFIG, ReportConfig
 from attribly.functions import as_measure, current_sales_day, normalize_code
 from attribly.operators import sales
 from attribly.operators.sets import bounded_broadcast
+from attribly.plans.pipeline import ReportPipeline
 from attribly.plans.store import ChangelogTable
-from attribly.sources import load_sources, read_table
+from attribly.sources import read_table
 from attribly.sources.loader import table_rows
 from attribly.sources.schemas import ddl_schema
 from attribly.streaming.common import COMPACT_EVERY, read_stream, run_available, stream_location, table_input
@@ -106,9 +107,9 @@ def revenue_monthly_stream(
         max_files_per_trigger,
     )
     codes = order_codes_stream(spark, table_input(source_dir, "web_tracking"), max_files_per_trigger)
-    src = load_sources(spark, source_dir)
-    rates = sales.fx_rates(src["invoice_lines"], src["exchange_rates"], src["org_countries"], config)
-    rated = sales.attach_rates(sales.match_orders(totals, codes), rates)
+    fixed = ReportPipeline.from_dir(spark, source_dir, config, share_intermediates=False)
+    matched = sales.match_orders(totals, codes, fixed.frequent_order_ids)
+    rated = sales.attach_rates(matched, fixed.fx_rates, config.broadcast_row_limit, fixed.fx_row_bound)
     return sales.revenue_monthly(sales.invoice_revenue(rated)).where(F.col("month") >= F.lit(config.cutover))
 
 
